@@ -1,0 +1,11 @@
+"""Reference SQL for DuckDB, used by the tests to check the Spark jobs.
+
+Each statement reads the source tables registered as views under their own
+names and states independently what a job returns. Keys are written as
+plain ``ROW_NUMBER() OVER (ORDER BY id)`` and the forward-looking labels as
+correlated subqueries, so they check the bucketed keys and window forms.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
