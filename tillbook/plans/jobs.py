@@ -17,6 +17,7 @@ from tillbook.plans import exports as X
 from tillbook.plans import labels as L
 from tillbook.plans import models as M
 from tillbook.plans import quality as Q
+from tillbook.plans.derived import DerivedWarehouse
 from tillbook.plans import reconcile as R
 from tillbook.plans.loads import load_all, load_with_dependencies
 from tillbook.session import new_run_folder
@@ -177,19 +178,21 @@ def load_counts(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 # Labels --------------------------------------------------------------------
+# Analytical jobs derive the warehouse tables they need in one lazy plan
+# (after the dimension checks) instead of writing a warehouse first.
 
 SALES_TABLES = ("FatoVendas", "DimTempo")
 
 
 def label_repurchase_90d(spark: SparkSession, source_folder: str,
                          horizon: int = 90) -> DataFrame:
-    wh = warehouse_with(spark, _sources(spark, source_folder), SALES_TABLES)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
     return L.repurchase_label(wh.table("FatoVendas"), wh.table("DimTempo"), horizon)
 
 
 def label_late_30d(spark: SparkSession, source_folder: str, bound: int = 30,
                    strict: bool = False) -> DataFrame:
-    wh = warehouse_with(spark, _sources(spark, source_folder), ("FatoRecebimentos",))
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoRecebimentos",))
     return L.late_label(wh.table("FatoRecebimentos"), bound, strict=strict)
 
 
@@ -201,12 +204,12 @@ def label_late_30d_strict(spark: SparkSession, source_folder: str,
 
 def label_revenue_next_30d(spark: SparkSession, source_folder: str,
                            horizon: int = 30) -> DataFrame:
-    wh = warehouse_with(spark, _sources(spark, source_folder), SALES_TABLES)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
     return L.revenue_label(wh.table("FatoVendas"), wh.table("DimTempo"), horizon)
 
 
 def customer_daily_revenue(spark: SparkSession, source_folder: str) -> DataFrame:
-    wh = warehouse_with(spark, _sources(spark, source_folder), SALES_TABLES)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
     return L.daily_revenue(wh.table("FatoVendas"), wh.table("DimTempo"))
 
 
@@ -216,7 +219,7 @@ def export_repurchase_csv(spark: SparkSession, source_folder: str, as_of: dt.dat
                           years: int = 3, out_folder: str | None = None) -> DataFrame:
     """The last ``years`` years of the repurchase label as CSV ``recompra``."""
     as_of = as_of or dt.date.today()
-    wh = warehouse_with(spark, _sources(spark, source_folder), SALES_TABLES)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
     rows = X.repurchase_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.export_csv(rows, out_folder or new_run_folder(spark, "stage"), "recompra",
                         X.REPURCHASE_SCHEMA)
@@ -226,7 +229,7 @@ def export_late_csv(spark: SparkSession, source_folder: str, as_of: dt.date | No
                     years: int = 3, out_folder: str | None = None) -> DataFrame:
     """The last ``years`` years (by due year) of the late label as CSV ``atrasos``."""
     as_of = as_of or dt.date.today()
-    wh = warehouse_with(spark, _sources(spark, source_folder), ("FatoRecebimentos",))
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoRecebimentos",))
     rows = X.late_slice(wh.table("FatoRecebimentos"), as_of, years)
     return X.export_csv(rows, out_folder or new_run_folder(spark, "stage"), "atrasos",
                         X.LATE_CSV_SCHEMA)
@@ -236,7 +239,7 @@ def export_revenue_csv(spark: SparkSession, source_folder: str, as_of: dt.date |
                        years: int = 3, out_folder: str | None = None) -> DataFrame:
     """The last ``years`` years of the revenue label as CSV ``valor_30dias``."""
     as_of = as_of or dt.date.today()
-    wh = warehouse_with(spark, _sources(spark, source_folder), SALES_TABLES)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
     rows = X.revenue_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.export_csv(rows, out_folder or new_run_folder(spark, "stage"), "valor_30dias",
                         X.REVENUE_SCHEMA)
@@ -245,7 +248,7 @@ def export_revenue_csv(spark: SparkSession, source_folder: str, as_of: dt.date |
 def lake_repurchase(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
                     years: int = 3, lake: str | None = None) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = warehouse_with(spark, _sources(spark, source_folder), SALES_TABLES)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
     rows = X.repurchase_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.publish_lake(rows, lake or new_run_folder(spark, "lake"), "recompra")
 
@@ -253,7 +256,7 @@ def lake_repurchase(spark: SparkSession, source_folder: str, as_of: dt.date | No
 def lake_late(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
               years: int = 3, lake: str | None = None) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = warehouse_with(spark, _sources(spark, source_folder), ("FatoRecebimentos",))
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoRecebimentos",))
     rows = X.late_slice(wh.table("FatoRecebimentos"), as_of, years, with_year=False)
     return X.publish_lake(rows, lake or new_run_folder(spark, "lake"), "atrasos")
 
@@ -261,7 +264,7 @@ def lake_late(spark: SparkSession, source_folder: str, as_of: dt.date | None = N
 def lake_revenue(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
                  years: int = 3, lake: str | None = None) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = warehouse_with(spark, _sources(spark, source_folder), SALES_TABLES)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
     rows = X.revenue_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.publish_lake(rows, lake or new_run_folder(spark, "lake"), "valor_30dias")
 
@@ -271,8 +274,8 @@ def export_slices_csv(spark: SparkSession, source_folder: str, as_of: dt.date |
     """Write the three slice CSV files into one folder and return that folder."""
     as_of = as_of or dt.date.today()
     out = out_folder or new_run_folder(spark, "stage")
-    wh = warehouse_with(spark, _sources(spark, source_folder),
-                        ("FatoVendas", "FatoRecebimentos", "DimTempo"))
+    wh = DerivedWarehouse(_sources(spark, source_folder),
+                          ("FatoVendas", "FatoRecebimentos", "DimTempo"))
     fv, fr, cal = wh.table("FatoVendas"), wh.table("FatoRecebimentos"), wh.table("DimTempo")
     write_csv(X.repurchase_slice(fv, cal, as_of, years), f"{out}/recompra")
     write_csv(X.late_slice(fr, as_of, years), f"{out}/atrasos")
@@ -290,8 +293,8 @@ def csv_stage_to_lake(spark: SparkSession, source_folder: str, as_of: dt.date |
 def retention_counts(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
                      years: int = 3) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = warehouse_with(spark, _sources(spark, source_folder),
-                        ("FatoVendas", "FatoRecebimentos", "DimTempo"))
+    wh = DerivedWarehouse(_sources(spark, source_folder),
+                          ("FatoVendas", "FatoRecebimentos", "DimTempo"))
     return X.retention_counts(wh.table("FatoVendas"), wh.table("FatoRecebimentos"),
                               wh.table("DimTempo"), as_of, years)
 
