@@ -7,6 +7,7 @@ they look keys up in and after the calendar their date keys refer to.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +35,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
 # Full refresh order: dimensions, calendar, products, facts.
 REFRESH_ORDER = DIMENSIONS + ("DimTempo", "DimProduto") + FACTS
 
+# The same tables in waves whose members do not depend on each other.
+REFRESH_WAVES = (DIMENSIONS + ("DimTempo",), ("DimProduto",), FACTS)
+
 
 def _dims(wh: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
     return {n: wh.table(n) for n in names}
@@ -90,35 +94,84 @@ def run_load(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join") ->
     return load_table(wh, src, name, mode)
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs from driver threads; results or exceptions by name.
+
+    Small jobs leave most executor slots idle, so independent loads submitted
+    together share the cluster instead of waiting for each other.
+    """
+    if len(tasks) == 1:
+        (name, task), = tasks.items()
+        try:
+            return {name: task()}
+        except Exception as err:
+            return {name: err}
+    out: dict[str, object] = {}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        for name, fut in futures.items():
+            try:
+                out[name] = fut.result()
+            except Exception as err:
+                out[name] = err
+    return out
+
+
+def _waves(names: set[str]) -> list[tuple[str, ...]]:
+    return [tuple(n for n in wave if n in names) for wave in REFRESH_WAVES
+            if any(n in names for n in wave)]
+
+
+def _closure(name: str) -> set[str]:
+    out = {name}
+    for dep in DEPENDS_ON.get(name, ()):
+        out |= _closure(dep)
+    return out
+
+
+def load_waves(wh: Warehouse, src: Sources, names: set[str], mode: str = "anti_join",
+               stop_on_failure: bool = True) -> dict[str, LoadResult]:
+    """Load ``names`` wave by wave, the tables of a wave concurrently.
+
+    With ``stop_on_failure`` a failed check ends the load after its wave, so
+    no later wave runs; otherwise the failed table is recorded with nothing
+    inserted and loading goes on.
+    """
+    results: dict[str, LoadResult] = {}
+    for wave in _waves(names):
+        done = run_concurrently({n: (lambda n=n: run_load(wh, src, n, mode)) for n in wave})
+        failures = []
+        for n in wave:
+            r = done[n]
+            if isinstance(r, CheckFailed):
+                failures.append(r)
+                results[n] = LoadResult(n, getattr(r, "extracted", 0),
+                                        getattr(r, "rejected", 0), 0)
+            elif isinstance(r, Exception):
+                raise r
+            else:
+                results[n] = r
+        if failures and stop_on_failure:
+            raise failures[0]
+    return results
+
+
 def load_with_dependencies(wh: Warehouse, src: Sources, name: str,
                            done: set[str] | None = None) -> dict[str, LoadResult]:
     """Load ``name`` after everything it depends on, each table once."""
     done = set() if done is None else done
-    results: dict[str, LoadResult] = {}
-    for dep in DEPENDS_ON.get(name, ()):
-        if dep not in done:
-            results.update(load_with_dependencies(wh, src, dep, done))
-    if name not in done:
-        results[name] = run_load(wh, src, name)
-        done.add(name)
+    todo = _closure(name) - done
+    results = load_waves(wh, src, todo)
+    done |= todo
     return results
 
 
 def load_all(wh: Warehouse, src: Sources, stop_on_failure: bool = True
              ) -> dict[str, LoadResult]:
-    """Load every table in refresh order.
+    """Load every table, dependencies first, independent tables concurrently.
 
     With ``stop_on_failure`` the first failed check propagates and later
-    stages do not run; otherwise a failed load is recorded with nothing
+    waves do not run; otherwise a failed load is recorded with nothing
     inserted and the refresh goes on.
     """
-    results: dict[str, LoadResult] = {}
-    for name in REFRESH_ORDER:
-        try:
-            results[name] = run_load(wh, src, name)
-        except CheckFailed as failure:
-            if stop_on_failure:
-                raise
-            results[name] = LoadResult(name, getattr(failure, "extracted", 0),
-                                       getattr(failure, "rejected", 0), 0)
-    return results
+    return load_waves(wh, src, set(REFRESH_ORDER), stop_on_failure=stop_on_failure)
