@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
-# partition coalescing and skew-join splitting), UTC session time, ANSI SQL.
+# partition coalescing and skew-join splitting), UTC session time, ANSI SQL,
+# and dynamic partition overwrite for the month-partitioned lake.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,8 @@ JOB_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # MIN/MAX/COUNT over Parquet answered from file footers (high-water marks).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
