@@ -40,8 +40,16 @@ def date_to_key_or_missing(d: Column | str) -> Column:
 
 
 def key_to_date(k: Column | str) -> Column:
-    """Key to date. An invalid key stops the job (ANSI parsing); NULL stays NULL."""
-    return F.to_date(F.lpad(_c(k).cast("string"), 8, "0"), "yyyyMMdd")
+    """Key to date. A non-NULL key that is no valid date stops the job; NULL stays NULL.
+
+    The failure is raised explicitly, so it does not depend on the session's
+    ANSI setting.
+    """
+    k = _c(k)
+    parsed = try_key_to_date(k)
+    return F.when(k.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("invalid date key: "), k.cast("string")))
+                  ).otherwise(parsed).cast("date")
 
 
 def try_key_to_date(k: Column | str) -> Column:
