@@ -24,11 +24,15 @@ _INF = float("inf")
 # Rows numbered by one window task; a bucket this size sorts comfortably in
 # executor memory and spills gracefully beyond it.
 ROWS_PER_BUCKET = 2_000_000
+# Upper bound on buckets: keeps the quantile sketch (relative error
+# 1 / (4 * buckets)) and the broadcast offsets table small. Beyond it buckets
+# simply grow past ROWS_PER_BUCKET; keys stay exact.
+MAX_BUCKETS = 100_000
 
 
 def _bucket_count(df: DataFrame, rows: int | None) -> int:
     if rows is not None:
-        return max(1, -(-rows // ROWS_PER_BUCKET))
+        return min(MAX_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET)))
     try:
         return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     except (TypeError, ValueError):
