@@ -32,6 +32,17 @@ RECEIVABLE_LOOKUP_ORDER = (
 )
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per line id (rows equal in id are copies of one line).
+
+    Lines are hash-partitioned by invoice once; the de-duplication (copies
+    share their invoice) and the join to the invoices both reuse that
+    partitioning, so the largest table is shuffled once before the product
+    join instead of twice.
+    """
+    return lines.repartition("id_nota_fiscal").dropDuplicates(["id_nota_fiscal", "id"])
+
+
 def extract_sales_lines(src: Sources, mark: int | None = None,
                         distinct_ids: bool = False) -> DataFrame:
     """Invoice lines above ``mark`` joined to their invoice and product.
@@ -44,8 +55,7 @@ def extract_sales_lines(src: Sources, mark: int | None = None,
     if mark is not None:
         lines = lines.where(F.col("id") > F.lit(mark))
     if distinct_ids:
-        # Rows equal in id are copies, so one per id keeps every value.
-        lines = lines.dropDuplicates(["id"])
+        lines = distinct_lines(lines)
     invoices = src["nota_fiscal"].select(
         F.col("id").alias("id_nota_fiscal"), "id_cliente", "id_vendedor",
         "id_forma_pagto", "data_venda", "numero_nf")
@@ -83,8 +93,8 @@ def sales_rows(src: Sources, dims: dict[str, DataFrame], mark: int | None = None
     line_rows = src["item_nota_fiscal"]
     if mark is not None:
         line_rows = line_rows.where(F.col("id") > F.lit(mark))
-    line_rows = line_rows.dropDuplicates(["id"])
-    rows = line_rows.join(invoices, "id_nota_fiscal").join(products, "id_produto")
+    rows = distinct_lines(line_rows).join(invoices, "id_nota_fiscal").join(products,
+                                                                          "id_produto")
 
     cost, margin = cost_and_margin("valor_custo", "quantidade", "valor_venda_real")
     reject_dim, reject_id = first_missing(SALES_LOOKUP_ORDER)
