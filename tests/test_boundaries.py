@@ -14,6 +14,8 @@ from tillbook.operators.checks import CheckFailed
 from tillbook.operators.incremental import Warehouse
 from tillbook.plans import exports as X
 from tillbook.plans import labels as L
+from tillbook.plans import margins as MG
+from tillbook.plans import quality as Q
 from tillbook.plans.loads import load_all, load_table, load_with_dependencies
 from tillbook.session import new_run_folder
 from tillbook.sources.schemas import WAREHOUSE
@@ -256,3 +258,58 @@ def test_failed_check_stops_refresh_before_later_stages(spark):
     results = load_all(wh_for(spark), src, stop_on_failure=False)
     assert results["DimCategoria"].inserted == 0 and results["DimCategoria"].extracted == 2
     assert set(results) == set(WAREHOUSE) - {"DimTempo"} | {"DimTempo"}
+
+
+def test_late_payable_bound_is_strictly_more_than_30_days(spark):
+    due = day("2025-01-31")
+    payables = [(i, f"DOC{i}", day("2025-01-01"), due, paid, D("5.00"), D("5.00"), 1, 1, None)
+                for i, paid in enumerate([day("2025-03-02"), day("2025-03-03"),
+                                          day("2025-01-20"), None], start=1)]
+    src = sources(spark, forma_pagamento=[(1, "Dinheiro")], situacao_titulo=[(1, "Aberto")],
+                  conta_pagar=payables)
+    wh = wh_for(spark)
+    load_with_dependencies(wh, src, "FatoPagamentos")
+    got = sorted((r.PagamentoID, r.DiasEmAtraso, r.Atraso30Dias, r.DataPagamento)
+                 for r in L.late_payables_label(wh.table("FatoPagamentos")).collect())
+    assert got == [(1, 30, 0, day("2025-03-02")), (2, 31, 1, day("2025-03-03")),
+                   (3, -11, 0, day("2025-01-20")), (4, None, 0, None)]
+
+
+def test_invoice_mismatch_counts_copies_once_and_skips_missing_totals(spark):
+    # Invoice 1000 matches once its repeated line counts once; 1001 has no
+    # lines but states a total; 1002 has no stated total; 1003 differs.
+    src = base_sales(
+        spark,
+        lines=[(1, 1000, 100, D("1.0000"), D("4.0000"), D("4.00")),
+               (1, 1000, 100, D("1.0000"), D("4.0000"), D("4.00")),
+               (2, 1000, 100, D("1.0000"), D("6.0000"), D("6.00")),
+               (3, 1002, 100, D("1.0000"), D("1.0000"), D("1.00")),
+               (4, 1003, 100, D("2.0000"), D("1.5000"), D("3.00"))],
+        invoices=[(1000, "NF1", D("10.00"), day("2025-01-01"), 9, 3, 1),
+                  (1001, "NF2", D("7.50"), day("2025-01-01"), 9, 3, 1),
+                  (1002, "NF3", None, day("2025-01-01"), 9, 3, 1),
+                  (1003, "NF4", D("2.50"), day("2025-01-01"), 9, 3, 1)])
+    got = sorted(tuple(r) for r in Q.invoice_total_mismatch(src).collect())
+    assert got == [(1001, "NF2", D("7.50"), D("0.00"), D("7.50"), 0),
+                   (1003, "NF4", D("2.50"), D("3.00"), D("-0.50"), 1)]
+
+
+def test_margin_groups_lines_without_cost_and_without_category(spark):
+    src = base_sales(
+        spark,
+        lines=[(1, 1000, 100, D("2.0000"), D("1.0000"), D("2.00")),
+               (2, 1000, 101, D("1.0000"), D("3.0000"), D("3.00")),
+               (3, 1001, 102, D("1.0000"), D("5.0000"), D("5.00"))],
+        invoices=[(1000, "NF1", D("5.00"), day("2025-01-31"), 9, 3, 1),
+                  (1001, "NF2", D("5.00"), day("2025-02-01"), 9, 3, 1)],
+        products=[(100, 1, 5, "PÃO", D("1.00"), D("0.25")),
+                  (101, 1, 5, "BOLO", D("3.00"), None),
+                  (102, None, 5, "AVULSO", D("5.00"), D("4.00"))])
+    wh = wh_for(spark)
+    load_with_dependencies(wh, src, "FatoVendas")
+    got = sorted((tuple(r) for r in MG.margin_by_category_month(
+        wh.table("FatoVendas"), wh.table("DimProduto"), wh.table("DimCategoria")).collect()),
+        key=lambda r: (r[0], r[1]))
+    assert got == [
+        (2025, 1, 1, "Padaria", 2, D("5.00"), 1, D("0.50"), D("1.50"), 0.75),
+        (2025, 2, None, None, 1, D("5.00"), 0, D("4.00"), D("1.00"), 0.2)]

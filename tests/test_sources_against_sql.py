@@ -27,6 +27,7 @@ CASES = {
     "add_placeholder_members": (R.add_placeholder_members, S.PLACEHOLDER_REGISTRY_SQL),
     "monthly_category_report": (R.monthly_category_report, S.MONTHLY_CATEGORY_REPORT_SQL),
     "lost_transaction_rows": (R.lost_transaction_rows, S.LOST_TRANSACTION_ROWS_SQL),
+    "invoice_total_mismatch": (Q.invoice_total_mismatch, S.INVOICE_TOTAL_MISMATCH_SQL),
 }
 
 

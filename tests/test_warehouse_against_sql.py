@@ -15,6 +15,7 @@ from tests.conftest import data_dir, duck_for
 from tillbook.operators.incremental import Warehouse
 from tillbook.plans import exports as X
 from tillbook.plans import labels as L
+from tillbook.plans import margins as MG
 from tillbook.plans import quality as Q
 from tillbook.plans import reference_sql as S
 from tillbook.plans.loads import load_all
@@ -74,6 +75,16 @@ def test_labels_match_sql(loaded):
     assert_same_rows(L.late_label(fr, strict=True), con, S.LATE_LABEL_SQL)
     assert_same_rows(L.revenue_label(fv, cal), con, S.REVENUE_LABEL_SQL)
     assert_same_rows(L.daily_revenue(fv, cal), con, S.DAILY_REVENUE_SQL)
+    assert_same_rows(L.late_payables_label(wh.table("FatoPagamentos")), con,
+                     S.LATE_PAYABLES_LABEL_SQL)
+
+
+def test_margin_report_matches_sql(loaded):
+    wh, _, con = loaded
+    got = MG.margin_by_category_month(wh.table("FatoVendas"), wh.table("DimProduto"),
+                                      wh.table("DimCategoria"))
+    assert got.columns == MG.MARGIN_COLUMNS
+    assert_same_rows(got, con, S.SALES_MARGIN_BY_CATEGORY_MONTH_SQL)
 
 
 def test_retained_slices_match_sql(loaded):

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tillbook.operators.incremental import Warehouse
 from tillbook.plans import exports as X
 from tillbook.plans import labels as L
+from tillbook.plans import margins as MG
 from tillbook.plans import models as M
 from tillbook.plans import quality as Q
 from tillbook.plans.derived import DerivedWarehouse
@@ -77,6 +78,11 @@ def supplier_without_company(spark: SparkSession, source_folder: str) -> DataFra
     return Q.supplier_without_company(_sources(spark, source_folder))
 
 
+def invoice_total_mismatch(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Invoices whose stated total differs from the sum of their lines."""
+    return Q.invoice_total_mismatch(_sources(spark, source_folder))
+
+
 # Loads ---------------------------------------------------------------------
 
 def load_dim_category(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -213,6 +219,20 @@ def customer_daily_revenue(spark: SparkSession, source_folder: str) -> DataFrame
     return L.daily_revenue(wh.table("FatoVendas"), wh.table("DimTempo"))
 
 
+def payables_late_30d(spark: SparkSession, source_folder: str, bound: int = 30) -> DataFrame:
+    """Every payables fact row, flagged when paid more than ``bound`` days late."""
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoPagamentos",))
+    return L.late_payables_label(wh.table("FatoPagamentos"), bound)
+
+
+def sales_margin_by_category_month(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Gross margin per product category and sale month from the sales fact."""
+    wh = DerivedWarehouse(_sources(spark, source_folder),
+                          ("FatoVendas", "DimProduto", "DimCategoria"))
+    return MG.margin_by_category_month(wh.table("FatoVendas"), wh.table("DimProduto"),
+                                       wh.table("DimCategoria"))
+
+
 # Exports -------------------------------------------------------------------
 
 def export_repurchase_csv(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,

@@ -3,6 +3,7 @@
 * repurchase: does the customer buy again within 90 days (not the same day)?
 * late payment: was the receivable received more than 30 days after due?
 * revenue: how much does the customer spend over the next 30 days?
+* late payable: was the payable paid more than 30 days after due?
 
 Labels are not censored: sales near the end of the data have incomplete
 horizons, and open receivables count as not late. The revenue label drops
@@ -30,6 +31,10 @@ LATE_COLUMNS = ["RecebimentoID", "ParcelaKey", "ClienteKey", "FormaPagamentoKey"
                 "ValorOriginal", "ValorAtual", "ValorRecebido", "DiasEmAtraso",
                 "Atraso30Dias"]
 REVENUE_COLUMNS = ["ClienteKey", "Dia", "ValorDia", "ValorProximos30Dias"]
+LATE_PAYABLE_COLUMNS = ["PagamentoID", "Documento", "FormaPagamentoKey", "SituacaoTituloKey",
+                        "DataEmissaoKey", "DataVencimentoKey", "DataPagamentoKey",
+                        "DataVencimento", "DataPagamento", "ValorOriginal", "ValorAtual",
+                        "ValorPago", "DiasEmAtraso", "Atraso30Dias"]
 
 
 def sales_with_dates(fact_sales: DataFrame, calendar: DataFrame,
@@ -75,6 +80,21 @@ def late_label(fact_receivables: DataFrame, bound: int = 30, strict: bool = Fals
         threshold_flag("DiasEmAtraso", bound).alias("Atraso30Dias"))
 
 
+def late_payables_label(fact_payables: DataFrame, bound: int = 30) -> DataFrame:
+    """One row per payable: 1 when paid more than ``bound`` days after due.
+
+    The payable-side twin of :func:`late_label`, a row-wise projection of the
+    payables fact with no shuffle. Unpaid payables (NULL days) are 0.
+    """
+    return fact_payables.select(
+        "PagamentoID", "Documento", "FormaPagamentoKey", "SituacaoTituloKey",
+        "DataEmissaoKey", "DataVencimentoKey", "DataPagamentoKey",
+        try_key_to_date("DataVencimentoKey").alias("DataVencimento"),
+        try_key_to_date("DataPagamentoKey").alias("DataPagamento"),
+        "ValorOriginal", "ValorAtual", "ValorPago", "DiasEmAtraso",
+        threshold_flag("DiasEmAtraso", bound).alias("Atraso30Dias"))
+
+
 def daily_revenue(fact_sales: DataFrame, calendar: DataFrame,
                   since: dt.date | None = None) -> DataFrame:
     """Revenue and line count per customer and sale day (days with sales only)."""

@@ -579,6 +579,47 @@ WHERE t.categoria_transacao IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+INVOICE_TOTAL_MISMATCH_SQL = """
+WITH lines AS (SELECT DISTINCT id, id_nota_fiscal, valor_venda_real FROM item_nota_fiscal),
+sums AS (SELECT id_nota_fiscal, SUM(valor_venda_real) AS total, COUNT(*) AS n
+         FROM lines GROUP BY id_nota_fiscal)
+SELECT nf.id AS NotaFiscalID, nf.numero_nf AS NumeroNF, nf.valor AS ValorInformado,
+       CAST(COALESCE(s.total, 0) AS DECIMAL(38, 2)) AS ValorItens,
+       CAST(nf.valor - COALESCE(s.total, 0) AS DECIMAL(38, 2)) AS Diferenca,
+       COALESCE(s.n, 0) AS Linhas
+FROM nota_fiscal nf LEFT JOIN sums s ON s.id_nota_fiscal = nf.id
+WHERE nf.valor IS NOT NULL AND nf.valor <> COALESCE(s.total, 0)
+"""
+
+LATE_PAYABLES_LABEL_SQL = _with(f"""
+SELECT PagamentoID, Documento, FormaPagamentoKey, SituacaoTituloKey, DataEmissaoKey,
+       DataVencimentoKey, DataPagamentoKey,
+       {_date_of_key('DataVencimentoKey')} AS DataVencimento,
+       {_date_of_key('DataPagamentoKey')} AS DataPagamento,
+       ValorOriginal, ValorAtual, ValorPago, DiasEmAtraso,
+       CASE WHEN DiasEmAtraso > 30 THEN 1 ELSE 0 END AS Atraso30Dias
+FROM fato_pagamentos
+""")
+
+SALES_MARGIN_BY_CATEGORY_MONTH_SQL = _with("""
+SELECT CAST(f.DateKey // 10000 AS INTEGER) AS Ano,
+       CAST((f.DateKey // 100) % 100 AS INTEGER) AS Mes,
+       p.CategoriaKey, c.Descricao AS Categoria, COUNT(*) AS Linhas,
+       CAST(SUM(f.ValorVendaReal) AS DECIMAL(38, 2)) AS Receita,
+       COUNT(*) FILTER (WHERE f.ValorCustoTotal IS NULL) AS LinhasSemCusto,
+       CAST(SUM(f.ValorCustoTotal) AS DECIMAL(38, 2)) AS Custo,
+       CAST(SUM(f.MargemBruta) AS DECIMAL(38, 2)) AS MargemBruta,
+       CASE WHEN SUM(f.ValorVendaReal) FILTER (WHERE f.ValorCustoTotal IS NOT NULL) <> 0
+            THEN CAST(SUM(f.MargemBruta) AS DOUBLE)
+                 / CAST(SUM(f.ValorVendaReal) FILTER (WHERE f.ValorCustoTotal IS NOT NULL)
+                        AS DOUBLE)
+       END AS MargemSobreReceita
+FROM fato_vendas f
+JOIN dim_produto p ON p.ProdutoKey = f.ProdutoKey
+LEFT JOIN dim_categoria c ON c.CategoriaKey = p.CategoriaKey
+GROUP BY 1, 2, 3, 4
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "read_sources_typed": SOURCE_ROW_COUNTS_SQL,
     "check_not_null_sources": SOURCE_NULL_COUNTS_SQL,
@@ -625,4 +666,7 @@ ORACLE_SQL: dict[str, str] = {
     "add_placeholder_members": PLACEHOLDER_REGISTRY_SQL,
     "monthly_category_report": MONTHLY_CATEGORY_REPORT_SQL,
     "lost_transaction_rows": LOST_TRANSACTION_ROWS_SQL,
+    "invoice_total_mismatch": INVOICE_TOTAL_MISMATCH_SQL,
+    "payables_late_30d": LATE_PAYABLES_LABEL_SQL,
+    "sales_margin_by_category_month": SALES_MARGIN_BY_CATEGORY_MONTH_SQL,
 }
