@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillbook.operators.incremental import Warehouse
+from tillbook.operators.incremental import Warehouse, id_bounds, new_rows
 from tillbook.operators.keys import dense_keys
 from tillbook.plans import labels as L
 from tillbook.plans.facts import extract_sales_lines
@@ -68,3 +68,24 @@ def test_label_plans_have_no_python_and_no_cartesian_product(spark):
         assert "SinglePartition" not in plan
     retained = _plan(L.repurchase_label(fv, cal, since=dt.date(2024, 1, 1)))
     assert "GreaterThanOrEqual(Data,2024-01-01)" in retained
+
+
+@settings(max_examples=12, deadline=None)
+@given(loaded=st.sets(st.integers(-1000, 1000), max_size=60),
+       batch=st.lists(st.integers(-1200, 1200), max_size=40))
+def test_anti_join_within_batch_bounds_equals_plain_anti_join(spark, loaded, batch):
+    existing = spark.createDataFrame([(v,) for v in loaded], "id long")
+    rows = spark.createDataFrame([(v,) for v in batch], "id long")
+    plain = sorted(r.id for r in new_rows(rows, existing, "id").collect())
+    bounded = sorted(r.id for r in new_rows(rows, existing, "id",
+                                            bounds=id_bounds(rows, "id")).collect())
+    assert bounded == plain == sorted(v for v in batch if v not in loaded)
+
+
+def test_batch_bounds_reach_the_target_scan(spark, tmp_path):
+    path = str(tmp_path / "target")
+    spark.range(0, 1000).write.parquet(path)
+    rows = spark.createDataFrame([(10,), (20,)], "id long")
+    plan = new_rows(rows, spark.read.parquet(path), "id",
+                    bounds=(10, 20))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id,10)" in plan and "LessThanOrEqual(id,20)" in plan

@@ -103,13 +103,36 @@ def high_water_mark(df: DataFrame | None, column: str) -> int:
     return int(value) if value is not None else 0
 
 
+IdBounds = tuple[int | None, int | None]
+
+
+def id_bounds(df: DataFrame, column: str) -> IdBounds:
+    """Smallest and largest ``column`` of ``df`` (both None when it is empty)."""
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
 def new_rows(batch: DataFrame, existing: DataFrame | None, id_col: str,
-             mode: str = "anti_join") -> DataFrame:
-    """The rows of ``batch`` a load would add to ``existing``."""
+             mode: str = "anti_join", bounds: IdBounds | None = None) -> DataFrame:
+    """The rows of ``batch`` a load would add to ``existing``.
+
+    ``bounds``, when the caller knows them cheaply (a small micro-batch),
+    are the smallest and largest id of the batch. Only loaded ids inside
+    them can match, so the target is filtered to that range before the
+    anti-join: the filter reaches the Parquet scan, whose row-group
+    statistics skip most of a large target written in id order, instead of
+    shuffling every loaded id for every batch.
+    """
     if existing is None:
         return batch
     if mode == "anti_join":
-        return batch.join(existing.select(id_col), id_col, "left_anti")
+        loaded = existing.select(id_col)
+        if bounds is not None:
+            lo, hi = bounds
+            if lo is None or hi is None:
+                return batch
+            loaded = loaded.where(F.col(id_col).between(F.lit(lo), F.lit(hi)))
+        return batch.join(loaded, id_col, "left_anti")
     if mode == "watermark":
         mark = existing.agg(F.max(id_col)).first()[0]
         return batch if mark is None else batch.where(F.col(id_col) > F.lit(mark))
@@ -118,16 +141,18 @@ def new_rows(batch: DataFrame, existing: DataFrame | None, id_col: str,
 
 def append_load(wh: Warehouse, spec: TableSpec, batch: DataFrame,
                 mode: str = "anti_join",
-                parents: dict[str, DataFrame] | None = None) -> LoadResult:
+                parents: dict[str, DataFrame] | None = None,
+                bounds: IdBounds | None = None) -> LoadResult:
     """Append the new rows of ``batch`` to ``spec``'s table after checking them.
 
     ``batch`` holds the table's columns except the surrogate key, plus the
     optional reject columns ``_reject_dimension``/``_reject_id`` set by
     required lookups that failed. Rejected rows are reported, never written.
     A failed check raises :class:`CheckFailed` before anything is written.
+    ``bounds`` (see :func:`new_rows`) narrow the anti-join to the batch's ids.
     """
     existing = wh.read(spec.name)
-    candidates = new_rows(batch, existing, spec.natural_id, mode)
+    candidates = new_rows(batch, existing, spec.natural_id, mode, bounds)
     has_rejects = REJECT_DIMENSION in batch.columns
     staged = wh.stage(candidates, f"{spec.name}-batch")
     if has_rejects:

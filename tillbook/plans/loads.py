@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 from tillbook.operators.checks import CheckFailed
-from tillbook.operators.incremental import (LoadResult, Warehouse, append_load,
+from tillbook.operators.incremental import (IdBounds, LoadResult, Warehouse, append_load,
                                             high_water_mark, replace_table)
 from tillbook.plans import dimensions as D
 from tillbook.plans import facts as FX
@@ -65,11 +65,13 @@ BUILDERS: dict[str, Builder] = {
 
 
 def load_table(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join",
-               batch: DataFrame | None = None) -> LoadResult:
+               batch: DataFrame | None = None,
+               bounds: IdBounds | None = None) -> LoadResult:
     """Append the new rows of one keyed table (its dependencies must be loaded).
 
     In ``watermark`` mode the sales load reads the largest loaded line id
     first and filters the line table by it, so the filter reaches the scan.
+    ``bounds`` are the smallest and largest natural id of a given ``batch``.
     """
     if batch is not None:
         rows = batch
@@ -79,7 +81,7 @@ def load_table(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join",
         rows = FX.sales_rows(src, _dims(wh, DEPENDS_ON[name]), mark=mark)
     else:
         rows = BUILDERS[name](src, wh)
-    return append_load(wh, WAREHOUSE[name], rows, mode=mode)
+    return append_load(wh, WAREHOUSE[name], rows, mode=mode, bounds=bounds)
 
 
 def build_calendar(wh: Warehouse, src: Sources) -> LoadResult:
