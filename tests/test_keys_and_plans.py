@@ -89,3 +89,18 @@ def test_batch_bounds_reach_the_target_scan(spark, tmp_path):
     plan = new_rows(rows, spark.read.parquet(path), "id",
                     bounds=(10, 20))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(id,10)" in plan and "LessThanOrEqual(id,20)" in plan
+
+
+def test_nightly_sales_load_drops_loaded_lines_before_the_lookups(spark):
+    from tillbook.plans import loads
+    src = Sources(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, new_run_folder(spark, "test-plan"))
+    loads.load_with_dependencies(wh, src, "FatoVendas", set())
+    rows = loads.BUILDERS["FatoVendas"](loads._unloaded_source(wh, src, "FatoVendas"), wh)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    anti = next(i for i, line in enumerate(plan) if "Join LeftAnti" in line)
+    first_inner = next(i for i, line in enumerate(plan) if "Join Inner" in line)
+    # The anti-join reads the line table directly, below the invoice and product joins.
+    assert anti > first_inner
+    assert any("Relation" in line and "valor_unitario" in line for line in plan[anti:anti + 4])
+    assert loads.load_table(wh, src, "FatoVendas").inserted == 0

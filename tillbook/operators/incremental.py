@@ -142,7 +142,7 @@ def new_rows(batch: DataFrame, existing: DataFrame | None, id_col: str,
 def append_load(wh: Warehouse, spec: TableSpec, batch: DataFrame,
                 mode: str = "anti_join",
                 parents: dict[str, DataFrame] | None = None,
-                bounds: IdBounds | None = None) -> LoadResult:
+                bounds: IdBounds | None = None, already_new: bool = False) -> LoadResult:
     """Append the new rows of ``batch`` to ``spec``'s table after checking them.
 
     ``batch`` holds the table's columns except the surrogate key, plus the
@@ -150,9 +150,12 @@ def append_load(wh: Warehouse, spec: TableSpec, batch: DataFrame,
     required lookups that failed. Rejected rows are reported, never written.
     A failed check raises :class:`CheckFailed` before anything is written.
     ``bounds`` (see :func:`new_rows`) narrow the anti-join to the batch's ids.
+    ``already_new`` says the batch was built only from source rows whose id
+    is not in the target yet, so the anti-join is not repeated.
     """
     existing = wh.read(spec.name)
-    candidates = new_rows(batch, existing, spec.natural_id, mode, bounds)
+    candidates = batch if already_new else new_rows(batch, existing, spec.natural_id,
+                                                    mode, bounds)
     has_rejects = REJECT_DIMENSION in batch.columns
     staged = wh.stage(candidates, f"{spec.name}-batch")
     if has_rejects:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators.checks import CheckFailed
 from tillbook.operators.incremental import (IdBounds, LoadResult, Warehouse, append_load,
@@ -64,6 +65,32 @@ BUILDERS: dict[str, Builder] = {
 }
 
 
+# Source table and natural id of each fact. A fact's natural id is its source
+# row's id, so rows already loaded can be dropped from the source table before
+# the lookup joins run.
+FACT_SOURCES = {
+    "FatoVendas": ("item_nota_fiscal", "ItemID"),
+    "FatoRecebimentos": ("conta_receber", "RecebimentoID"),
+    "FatoPagamentos": ("conta_pagar", "PagamentoID"),
+}
+
+
+def _unloaded_source(wh: Warehouse, src: Sources, name: str) -> Sources | None:
+    """Sources whose fact table holds only rows not yet loaded into ``name``.
+
+    None when the target does not exist yet (every row is new). The
+    anti-join runs on the source rows themselves, so a nightly load joins
+    only its new rows to the invoices, products and dimensions rather than
+    the table's whole history.
+    """
+    existing = wh.read(name)
+    if existing is None:
+        return None
+    table, natural_id = FACT_SOURCES[name]
+    loaded = existing.select(F.col(natural_id).alias("id"))
+    return src.replace(**{table: src[table].join(loaded, "id", "left_anti")})
+
+
 def load_table(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join",
                batch: DataFrame | None = None,
                bounds: IdBounds | None = None) -> LoadResult:
@@ -73,15 +100,21 @@ def load_table(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join",
     first and filters the line table by it, so the filter reaches the scan.
     ``bounds`` are the smallest and largest natural id of a given ``batch``.
     """
+    already_new = False
     if batch is not None:
         rows = batch
     elif name == "FatoVendas" and mode == "watermark":
         existing = wh.read(name)
         mark = None if existing is None else high_water_mark(existing, "ItemID")
         rows = FX.sales_rows(src, _dims(wh, DEPENDS_ON[name]), mark=mark)
+    elif name in FACT_SOURCES and mode == "anti_join":
+        unloaded = _unloaded_source(wh, src, name)
+        already_new = unloaded is not None
+        rows = BUILDERS[name](src if unloaded is None else unloaded, wh)
     else:
         rows = BUILDERS[name](src, wh)
-    return append_load(wh, WAREHOUSE[name], rows, mode=mode, bounds=bounds)
+    return append_load(wh, WAREHOUSE[name], rows, mode=mode, bounds=bounds,
+                       already_new=already_new)
 
 
 def build_calendar(wh: Warehouse, src: Sources) -> LoadResult:
