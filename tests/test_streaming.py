@@ -43,3 +43,52 @@ def test_sales_stream_survives_restarts_replays_and_late_ids(spark, tmp_path):
     rejects = [(r.ItemID, r.Dimension, r.MissingID)
                for r in read_rejects(wh, "FatoVendas", "ItemID").collect()]
     assert rejects == [(31, "DimCliente", 77)]
+
+
+def test_receivables_wait_for_their_missing_dimension_row(spark, tmp_path):
+    from tillbook.plans.dimensions import installment_rows
+    from tillbook.plans.loads import load_table
+    from tillbook.streaming.loads import receivable_handler
+
+    def rec(rec_id, installment):
+        return (rec_id, installment, D("5.00"), D("5.00"), None, day("2025-02-01"), 1, 1)
+
+    # Installment 502 reaches the warehouse only after the first delivery;
+    # invoice 1001 names customer 77, who is in no people table.
+    installments = [(500, 1000, 1, D("5.00"), day("2025-02-01")),
+                    (501, 1001, 1, D("5.00"), day("2025-02-01")),
+                    (502, 1000, 2, D("5.00"), day("2025-03-01"))]
+    src = base_sales(spark, lines=[_line(10)],
+                     invoices=[(1000, "NF1", D("10.00"), day("2025-01-01"), 9, 3, 1),
+                               (1001, "NF2", D("5.00"), day("2025-01-02"), 77, 3, 1)])
+    src = src.replace(parcela=spark.createDataFrame(installments, SOURCE_SCHEMAS["parcela"]))
+    wh = Warehouse(spark, new_run_folder(spark, "test-stream"))
+    done: set[str] = set()
+    for name in ("DimCliente", "DimFormaPagamento", "DimSituacaoTitulo", "DimNotaFiscal",
+                 "DimTempo"):
+        load_with_dependencies(wh, src, name, done)
+    early = src["parcela"].where("id < 502")
+    load_table(wh, src, "DimParcela", batch=installment_rows(src.replace(parcela=early)))
+
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+
+    def deliver(name, rows):
+        (spark.createDataFrame(rows, SOURCE_SCHEMAS["conta_receber"]).coalesce(1)
+         .write.parquet(f"{landing}/{name}"))
+        start_landing_stream(spark, f"{landing}/*/*.parquet", "conta_receber", checkpoint,
+                             receivable_handler(wh, src)).awaitTermination()
+
+    deliver("file_01", [rec(1, 500), rec(2, 502), rec(3, 501)])
+    assert sorted(r.RecebimentoID for r in wh.table("FatoRecebimentos").collect()) == [1]
+    load_table(wh, src, "DimParcela", batch=installment_rows(src))
+    deliver("file_02", [rec(4, 500)])
+
+    keys = {r.RecebimentoID: r.RecebimentoKey for r in wh.table("FatoRecebimentos").collect()}
+    assert keys == {1: 1, 2: 2, 4: 3}
+    history = sorted((r.BatchId, r.RecebimentoID, r.Dimension, r.MissingID) for r in
+                     wh.read("FatoRecebimentos_rejects").collect())
+    # Receivable 3 is not offered again: its customer never appeared.
+    assert history == [(0, 2, "DimParcela", 502), (0, 3, "DimCliente", 77)]
+    state = sorted((r.id, r._pending_dimension, r._pending_missing)
+                   for r in wh.read_pending("conta_receber").collect())
+    assert state == [(2, None, None), (3, "DimCliente", 77)]

@@ -32,6 +32,9 @@ from tillbook.sources.schemas import WAREHOUSE, TableSpec
 
 REJECT_DIMENSION = "_reject_dimension"
 REJECT_ID = "_reject_id"
+PENDING_DIMENSION = "_pending_dimension"
+PENDING_MISSING = "_pending_missing"
+PENDING_EPOCH = "_pending_epoch"
 
 
 class Warehouse:
@@ -69,15 +72,23 @@ class Warehouse:
         return df
 
     def read_pending(self, source_table: str) -> DataFrame | None:
-        """Source rows set aside for a later retry (see :meth:`write_pending`)."""
-        return self.read(f"_pending/{source_table}")
+        """Latest pending record per source id (see :meth:`write_pending`)."""
+        history = self.read(f"_pending/{source_table}")
+        if history is None:
+            return None
+        latest = history.groupBy("id").agg(F.max(PENDING_EPOCH).alias(PENDING_EPOCH))
+        return history.join(latest, ["id", PENDING_EPOCH]).dropDuplicates(["id"])
 
     def write_pending(self, source_table: str, rows: DataFrame, epoch: int) -> None:
-        """Set source rows aside for a retry; rows already pending are not repeated."""
-        pending = self.read_pending(source_table)
-        if pending is not None:
-            rows = rows.join(pending.select("id"), "id", "left_anti")
-        rows.write.mode("append").parquet(self.path(f"_pending/{source_table}"))
+        """Append pending records of source rows, stamped with ``epoch``.
+
+        ``rows`` hold the source columns plus ``PENDING_DIMENSION`` (the
+        dimension a row waits for, NULL once it is resolved) and
+        ``PENDING_MISSING`` (the id it waits for). The latest record per id
+        is the row's state; a replayed epoch writes the same records again.
+        """
+        (rows.withColumn(PENDING_EPOCH, F.lit(int(epoch)).cast("long"))
+         .write.mode("append").parquet(self.path(f"_pending/{source_table}")))
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh staging folder and read it back."""
