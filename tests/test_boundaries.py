@@ -313,3 +313,11 @@ def test_margin_groups_lines_without_cost_and_without_category(spark):
     assert got == [
         (2025, 1, 1, "Padaria", 2, D("5.00"), 1, D("0.50"), D("1.50"), 0.75),
         (2025, 2, None, None, 1, D("5.00"), 0, D("4.00"), D("1.00"), 0.2)]
+
+
+def test_side_by_side_keeps_values_and_nulls_of_one_row_aggregates(spark):
+    from tillbook.operators.checks import side_by_side
+    a = spark.createDataFrame([(3, None)], "n long, lo long")
+    b = spark.createDataFrame([("x", True)], "s string, ok boolean")
+    row = side_by_side(a, b).collect()
+    assert [tuple(r) for r in row] == [(3, None, "x", True)]

@@ -44,6 +44,23 @@ def length_profile(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     return out
 
 
+def side_by_side(*rows: DataFrame) -> DataFrame:
+    """One row holding the columns of several one-row aggregates, in order.
+
+    Column names must differ between the inputs. Each input is widened with
+    NULL columns for the others, the inputs are stacked and a single
+    aggregate takes each column's value, so no join is needed.
+    """
+    cols = [(c, df.schema[c].dataType) for df in rows for c in df.columns]
+    stacked = None
+    for df in rows:
+        own = set(df.columns)
+        wide = df.select([F.col(c) if c in own else F.lit(None).cast(t).alias(c)
+                          for c, t in cols])
+        stacked = wide if stacked is None else stacked.unionByName(wide)
+    return stacked.agg(*[F.max(c).alias(c) for c, _ in cols])
+
+
 def duplicate_summary(df: DataFrame, id_col: str) -> DataFrame:
     """One row: DuplicateKeys, ExtraRows and ConflictingKeys of ``id_col``.
 
@@ -64,7 +81,7 @@ def duplicate_summary(df: DataFrame, id_col: str) -> DataFrame:
                      .agg(F.count_if(F.col("_lo") != F.col("_hi")).alias("ConflictingKeys")))
     else:
         conflicts = counts.sparkSession.range(1).select(F.lit(0).cast("long").alias("ConflictingKeys"))
-    return counts.crossJoin(conflicts)
+    return side_by_side(counts, conflicts)
 
 
 def duplicate_count(df: DataFrame, id_col: str) -> int:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.checks import side_by_side
 from tillbook.plans.dimensions import people
 from tillbook.sources.tables import Sources
 
@@ -83,7 +84,7 @@ def join_loss_report(src: Sources) -> DataFrame:
         F.coalesce(F.sum(F.col("_rows") * F.col("_matches")), F.lit(0)).cast("long")
         .alias("JoinedRows"))
     people_keys = ids.agg(F.count(F.lit(1)).alias("PeopleKeys"))
-    return side.crossJoin(people_keys).select(
+    return side_by_side(side, people_keys).select(
         "TransactionKeys", "PeopleKeys", "MissingKeys", "LostRows", "NullKeyRows",
         "JoinedRows")
 
@@ -139,4 +140,4 @@ def approx_distinct_key_counts(src: Sources, rsd: float = 0.01) -> DataFrame:
     p = all_people.agg(F.approx_count_distinct("id", rsd).cast("double").alias("PeopleKeys"))
     m = missing.agg(F.approx_count_distinct("id_cliente", rsd).cast("double")
                     .alias("MissingKeys"))
-    return t.crossJoin(p).crossJoin(m)
+    return side_by_side(t, p, m)
