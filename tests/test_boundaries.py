@@ -321,3 +321,18 @@ def test_side_by_side_keeps_values_and_nulls_of_one_row_aggregates(spark):
     b = spark.createDataFrame([("x", True)], "s string, ok boolean")
     row = side_by_side(a, b).collect()
     assert [tuple(r) for r in row] == [(3, None, "x", True)]
+
+
+def test_csv_round_trip_keeps_blanks_commas_quotes_and_newlines(spark, tmp_path):
+    from tillbook.sources.files import read_csv, write_csv
+    rows = [(1, " padded ", D("1.50"), day("2025-01-02")), (2, "a,b", None, None),
+            (3, 'quote"inside', D("-0.01"), day("2024-02-29")),
+            (4, "line1\nline2", D("0.00"), None), (5, None, D("2.00"), None),
+            (6, "", D("3.00"), None), (7, " Alimentação ", D("4.00"), None)]
+    df = spark.createDataFrame(rows, "k long, t string, v decimal(18,2), d date")
+    path = str(tmp_path / "out")
+    write_csv(df.repartition(3), path)
+    got = sorted(tuple(r) for r in read_csv(spark, path, df.schema).collect())
+    # An empty text value and NULL are both an empty CSV field.
+    want = sorted(r if r[1] != "" else (r[0], None, r[2], r[3]) for r in rows)
+    assert got == want

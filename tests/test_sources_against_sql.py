@@ -73,3 +73,9 @@ def test_join_loss_laws(spark, folder):
     registry = R.add_placeholder_members(src).withColumnRenamed("id", "id_cliente")
     joined = feed.join(registry.select("id_cliente").distinct(), "id_cliente", "left_semi")
     assert feed.count() - joined.count() == report["NullKeyRows"]
+
+
+def test_saved_monthly_report_reads_back_exactly(spark, folder, tmp_path):
+    from tillbook.plans import jobs
+    saved = jobs.monthly_category_report(spark, folder, out_folder=str(tmp_path))
+    assert_same_rows(saved, duck_for(folder), S.MONTHLY_CATEGORY_REPORT_SQL)
