@@ -336,3 +336,24 @@ def test_csv_round_trip_keeps_blanks_commas_quotes_and_newlines(spark, tmp_path)
     # An empty text value and NULL are both an empty CSV field.
     want = sorted(r if r[1] != "" else (r[0], None, r[2], r[3]) for r in rows)
     assert got == want
+
+
+def test_seller_report_counts_invoices_once_and_lines_without_cost(spark):
+    src = base_sales(
+        spark,
+        lines=[(1, 1000, 100, D("1.0000"), D("1.0000"), D("1.00")),
+               (2, 1000, 101, D("1.0000"), D("3.0000"), D("3.00")),
+               (3, 1001, 100, D("2.0000"), D("1.0000"), D("2.00")),
+               (4, 1002, 100, D("1.0000"), D("1.0000"), D("1.00"))],
+        invoices=[(1000, "NF1", D("4.00"), day("2025-01-05"), 9, 3, 1),
+                  (1001, "NF2", D("2.00"), day("2025-01-20"), 9, 3, 1),
+                  (1002, "NF3", D("1.00"), day("2025-02-01"), 9, 4, 1)],
+        products=[(100, 1, 5, "PÃO", D("1.00"), D("0.25")),
+                  (101, 1, 5, "BOLO", D("3.00"), None)],
+        people=[(3, "VENDEDOR"), (4, "OUTRA"), (9, "ANA")])
+    wh = wh_for(spark)
+    load_with_dependencies(wh, src, "FatoVendas")
+    got = sorted(tuple(r) for r in MG.seller_monthly_sales(
+        wh.table("FatoVendas"), wh.table("DimVendedor")).collect())
+    assert got == [(2025, 1, 1, 3, "VENDEDOR", 2, 3, D("6.00"), 1, D("2.25")),
+                   (2025, 2, 2, 4, "OUTRA", 1, 1, D("1.00"), 0, D("0.75"))]

@@ -87,6 +87,14 @@ def test_margin_report_matches_sql(loaded):
     assert_same_rows(got, con, S.SALES_MARGIN_BY_CATEGORY_MONTH_SQL)
 
 
+
+def test_seller_report_matches_sql(loaded):
+    wh, _, con = loaded
+    got = MG.seller_monthly_sales(wh.table("FatoVendas"), wh.table("DimVendedor"))
+    assert got.columns == MG.SELLER_COLUMNS
+    assert_same_rows(got, con, S.SELLER_MONTHLY_SALES_SQL)
+
+
 def test_retained_slices_match_sql(loaded):
     wh, _, con = loaded
     fv, fr, cal = wh.table("FatoVendas"), wh.table("FatoRecebimentos"), wh.table("DimTempo")

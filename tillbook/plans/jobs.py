@@ -233,6 +233,12 @@ def sales_margin_by_category_month(spark: SparkSession, source_folder: str) -> D
                                        wh.table("DimCategoria"))
 
 
+def seller_monthly_sales(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Invoices, lines, revenue and gross margin per seller and sale month."""
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoVendas", "DimVendedor"))
+    return MG.seller_monthly_sales(wh.table("FatoVendas"), wh.table("DimVendedor"))
+
+
 # Exports -------------------------------------------------------------------
 
 def export_repurchase_csv(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,

@@ -1,4 +1,5 @@
-"""Gross margin per product category and month, from the sales fact.
+"""Gross margin per product category and month, and sales per seller and
+month, from the sales fact.
 
 Lines are first summed per product and month. That aggregate is computed
 partially on the map side, so the busiest product (bread sold by the kilo,
@@ -55,3 +56,29 @@ def margin_by_category_month(fact_sales: DataFrame, products: DataFrame,
         F.col("MargemBruta").cast("decimal(38,2)").alias("MargemBruta"),
         F.when(with_cost != 0, F.col("MargemBruta").cast("double") / with_cost.cast("double"))
         .alias("MargemSobreReceita"))
+
+
+SELLER_COLUMNS = ["Ano", "Mes", "VendedorKey", "VendedorID", "Nome", "Notas", "Linhas",
+                  "Receita", "LinhasSemCusto", "MargemBruta"]
+
+
+def seller_monthly_sales(fact_sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Invoices, lines, revenue and gross margin per seller and sale month.
+
+    The distinct invoice count makes Spark aggregate by seller, month and
+    invoice first, so a busy seller's lines spread over their invoices
+    before the final per-seller step; the seller's id and name are joined to
+    the aggregate, whose size is bounded by sellers times months.
+    """
+    has_cost = F.col("ValorCustoTotal").isNotNull()
+    totals = fact_sales.groupBy(
+        key_year("DateKey").alias("Ano"), key_month("DateKey").alias("Mes"), "VendedorKey"
+    ).agg(
+        F.countDistinct("NotaFiscalKey").alias("Notas"),
+        F.count(F.lit(1)).alias("Linhas"),
+        F.sum("ValorVendaReal").cast("decimal(38,2)").alias("Receita"),
+        F.count_if(~has_cost).alias("LinhasSemCusto"),
+        F.sum("MargemBruta").cast("decimal(38,2)").alias("MargemBruta"))
+    return (totals.join(sellers.select("VendedorKey", "VendedorID", "Nome"), "VendedorKey",
+                        "left")
+            .select(SELLER_COLUMNS))

@@ -620,6 +620,18 @@ LEFT JOIN dim_categoria c ON c.CategoriaKey = p.CategoriaKey
 GROUP BY 1, 2, 3, 4
 """)
 
+SELLER_MONTHLY_SALES_SQL = _with("""
+SELECT CAST(f.DateKey // 10000 AS INTEGER) AS Ano,
+       CAST((f.DateKey // 100) % 100 AS INTEGER) AS Mes,
+       f.VendedorKey, v.VendedorID, v.Nome,
+       COUNT(DISTINCT f.NotaFiscalKey) AS Notas, COUNT(*) AS Linhas,
+       CAST(SUM(f.ValorVendaReal) AS DECIMAL(38, 2)) AS Receita,
+       COUNT(*) FILTER (WHERE f.ValorCustoTotal IS NULL) AS LinhasSemCusto,
+       CAST(SUM(f.MargemBruta) AS DECIMAL(38, 2)) AS MargemBruta
+FROM fato_vendas f LEFT JOIN dim_vendedor v ON v.VendedorKey = f.VendedorKey
+GROUP BY 1, 2, 3, 4, 5
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "read_sources_typed": SOURCE_ROW_COUNTS_SQL,
     "check_not_null_sources": SOURCE_NULL_COUNTS_SQL,
@@ -669,4 +681,5 @@ ORACLE_SQL: dict[str, str] = {
     "invoice_total_mismatch": INVOICE_TOTAL_MISMATCH_SQL,
     "payables_late_30d": LATE_PAYABLES_LABEL_SQL,
     "sales_margin_by_category_month": SALES_MARGIN_BY_CATEGORY_MONTH_SQL,
+    "seller_monthly_sales": SELLER_MONTHLY_SALES_SQL,
 }
