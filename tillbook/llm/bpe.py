@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.llm.packing import byte_letters
-from tillbook.llm.textblocks import slices
+from tillbook.llm.textblocks import kept_in_worker, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEVER = np.int64(2**31)
-# Blank-separated pieces of text that a task remembers.
-CACHE_PIECES = 250_000
+# Blank-separated pieces of text that a worker remembers.
+CACHE_PIECES = 500_000
 
 
 class MergeTable:
@@ -200,9 +200,10 @@ class Codec:
     def __call__(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
         """Token ids (32-bit) and decoded text of every text."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
+        used = {p for pieces in split for p in pieces}
         if len(self.known) > CACHE_PIECES:
-            self.known.clear()
-        self.learn({p for pieces in split for p in pieces} - self.known.keys())
+            self.known = {p: self.known[p] for p in used & self.known.keys()}
+        self.learn(used - self.known.keys())
         found = [[self.known[p] for p in pieces] for pieces in split]
         return ([b"".join([ids for ids, _ in f]) for f in found],
                 [" ".join([text for _, text in f if text]) for f in found])
@@ -222,7 +223,7 @@ def encode_decode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(path)
+        codec = kept_in_worker(("bpe", path), lambda: Codec(path))
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, decoded = codec([t or "" for t in part.column("text").to_pylist()])

@@ -6,13 +6,15 @@ table it names) from ``<sf_dir>/<table>.parquet`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.bpe import encode_decode
 from tillbook.llm.exact_dedup import mark_duplicates
+from tillbook.llm.language import identify_languages
 from tillbook.llm.near_dedup import near_duplicates
 from tillbook.llm.packing import pack_documents
+from tillbook.llm.quality_model import score_quality
 from tillbook.llm.quality_rules import judge_quality
 from tillbook.llm.secret_scan import BASE_RULES, find_secrets, span_text
 from tillbook.llm.sharding import assign_shards
@@ -91,3 +93,24 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def id_remainder(by: int) -> Column:
+    """A fixed pseudo-random share of documents, by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % by
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score; a fifth of the labels is held out."""
+    held_out = id_remainder(5) == 0
+    labels = table(spark, sf_dir, "labels").where(~held_out)
+    scored = score_quality(table(spark, sf_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's main language; a quarter of the labels is held out."""
+    docs, held_out = table(spark, sf_dir, "documents"), id_remainder(4) == 2
+    found = identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

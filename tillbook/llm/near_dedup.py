@@ -30,6 +30,9 @@ SIMILAR = 75
 # A pair at the threshold shares no bucket with probability (1 - 0.75**6)**70,
 # about one in a million.
 BANDS, ROWS = 70, 6
+# Bands whose buckets are looked at in the first rounds. They already connect
+# most large groups, so that later bands rarely compare their members again.
+FIRST_BANDS = (3, 12)
 EMPTY = np.uint64(2**64 - 1)
 GOLDEN = 0x9E3779B97F4A7C15
 
@@ -130,10 +133,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with the same id count as one document.
 
     Groups are never expanded into all pairs. Documents with equal sets are
-    collapsed first. In each bucket one document is compared with all others;
-    only buckets that still hold several groups go on, with twice as many
-    documents compared per round, until every pair of different groups that
-    shares a bucket has been compared.
+    collapsed first. In each bucket one document is compared with all others,
+    starting with a few bands; only buckets that still hold several groups go
+    on, with twice as many documents compared per round, until every pair of
+    different groups that shares a bucket has been compared.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = staged(texts.mapInArrow(
@@ -154,11 +157,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _links(texts: DataFrame, known: DataFrame, nodes: DataFrame) -> DataFrame:
     """Verified links (a, b) between documents with different sets."""
-    entries = known.select(F.explode("buckets").alias("bucket"), "id", "set_a")
+    entries = known.select(F.posexplode("buckets").alias("band", "bucket"), "id", "set_a")
     shared = (entries.groupBy("bucket").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high"))
               .where("low < high").select("bucket"))
-    members = staged(entries.join(shared, "bucket").select("bucket", "id")
-                     .join(nodes, "id").select("bucket", "node", "n_shingles").distinct(), "members")
+    members = staged(entries.join(shared, "bucket").select("band", "bucket", "id")
+                     .join(nodes, "id").select("band", "bucket", "node", "n_shingles").distinct(), "members")
     wanted = members.select(F.col("node").alias("id")).distinct()
     sets = staged(texts.join(wanted.hint("shuffle_hash"), "id", "left_semi")
                   .mapInArrow(_set_batches, f"node {dict(texts.dtypes)['id']}, items array<long>"),
@@ -167,9 +170,10 @@ def _links(texts: DataFrame, known: DataFrame, nodes: DataFrame) -> DataFrame:
     checked = links = None
     turn = 0
     while not members.isEmpty():
-        # Per bucket, the smallest document of each of 2**turn subgroups.
-        part = F.pmod(F.xxhash64("node"), F.lit(2**turn))
-        pivots = (members.groupBy("bucket", part.alias("part"))
+        # Per bucket, the smallest document of each of 1, 2, 4, ... subgroups.
+        bands = FIRST_BANDS[turn] if turn < len(FIRST_BANDS) else BANDS
+        part = F.pmod(F.xxhash64("node"), F.lit(2**max(0, turn - len(FIRST_BANDS))))
+        pivots = (members.where(F.col("band") < bands).groupBy("bucket", part.alias("part"))
                   .agg(F.min(F.struct("node", "n_shingles", "component")).alias("p"))
                   .select("bucket", F.col("p.node").alias("pivot"), F.col("p.n_shingles").alias("m"),
                           F.col("p.component").alias("pivot_component")))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tillbook.llm.textblocks import slices
+from tillbook.llm.textblocks import kept_in_worker, slices
 
 WINDOW = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -160,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(path)
+        encode = kept_in_worker(("packing", path), lambda: Encoder(path))
         # Sequence ids are unique over tasks and the same when a task is repeated.
         next_id = TaskContext.get().partitionId() << 36
         ids: list = []

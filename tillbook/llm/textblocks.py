@@ -7,8 +7,10 @@ other than blank, tab and line breaks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,18 @@ TO_LOWER = np.arange(256, dtype=np.uint8)
 TO_LOWER[65:91] += 32
 
 
+def kept_in_worker(key: tuple, make: Callable):
+    """``make()`` once per Python worker; Spark reuses workers for many tasks.
+
+    Functions are sent anew with every task, so what should outlast a task is
+    held by a module of the worker's interpreter.
+    """
+    held = sys.modules.setdefault("_tillbook_worker", ModuleType("_tillbook_worker")).__dict__
+    if key not in held:
+        held[key] = make()
+    return held[key]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all bits."""
     x = x ^ (x >> np.uint64(30))
