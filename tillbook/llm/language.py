@@ -90,7 +90,7 @@ class LanguageModel:
 
     def emissions(self, rows: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
         return np.stack([np.bincount(owner, self.weights[rows, k], n)
-                         for k in range(len(self.labels))], axis=1)
+                         for k in range(len(self.labels))], axis=1).astype(float)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """The expected share of each text's words in each language."""

@@ -129,8 +129,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with 100 * intersection >= 75 * union of their shingle sets are
     linked; ``component_id`` is the smallest id reachable over links, and the
     document with that id stays. Upper-case A-Z counts as lower case. A text
-    without words is linked with nothing, and so is a row without an id. Rows
-    with the same id count as one document.
+    without words is linked with nothing, and so is a row without an id, which
+    has no ``component_id`` and stays. Rows with the same id count as one document.
 
     Groups are never expanded into all pairs. Documents with equal sets are
     collapsed first. In each bucket one document is compared with all others,
@@ -147,7 +147,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n"), "equal-sets")
     nodes = staged(sketches.select("id", "n_shingles", "set_a", "set_b")
                    .join(same_set, ["set_a", "set_b"], "left")
-                   .select("id", "n_shingles", F.coalesce("node", "id").alias("node")), "nodes")
+                   .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("node", "id"))
+                           .alias("node")), "nodes")
     components = connected_components(_links(texts, known, nodes), "near-links")
     component = F.coalesce("component", "node")
     return nodes.join(components, "node", "left").select(
