@@ -333,9 +333,7 @@ def test_csv_round_trip_keeps_blanks_commas_quotes_and_newlines(spark, tmp_path)
     path = str(tmp_path / "out")
     write_csv(df.repartition(3), path)
     got = sorted(tuple(r) for r in read_csv(spark, path, df.schema).collect())
-    # An empty text value and NULL are both an empty CSV field.
-    want = sorted(r if r[1] != "" else (r[0], None, r[2], r[3]) for r in rows)
-    assert got == want
+    assert got == sorted(rows)
 
 
 def test_seller_report_counts_invoices_once_and_lines_without_cost(spark):

@@ -91,16 +91,21 @@ def test_batch_bounds_reach_the_target_scan(spark, tmp_path):
     assert "GreaterThanOrEqual(id,10)" in plan and "LessThanOrEqual(id,20)" in plan
 
 
-def test_nightly_sales_load_drops_loaded_lines_before_the_lookups(spark):
+def test_nightly_sales_load_looks_up_only_parents_of_new_lines(spark):
     from tillbook.plans import loads
     src = Sources(spark, data_dir("sf0.001"))
     wh = Warehouse(spark, new_run_folder(spark, "test-plan"))
     loads.load_with_dependencies(wh, src, "FatoVendas", set())
-    rows = loads.BUILDERS["FatoVendas"](loads._unloaded_source(wh, src, "FatoVendas"), wh)
-    plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    anti = next(i for i, line in enumerate(plan) if "Join LeftAnti" in line)
-    first_inner = next(i for i, line in enumerate(plan) if "Join Inner" in line)
-    # The anti-join reads the line table directly, below the invoice and product joins.
-    assert anti > first_inner
-    assert any("Relation" in line and "valor_unitario" in line for line in plan[anti:anti + 4])
-    assert loads.load_table(wh, src, "FatoVendas").inserted == 0
+    scope = loads._unloaded_source(wh, src, "FatoVendas")
+    loaded = wh.table("FatoVendas").selectExpr("ItemID AS id")
+    assert scope["item_nota_fiscal"].join(loaded, "id", "left_semi").isEmpty()
+    plan = loads.BUILDERS["FatoVendas"](scope, wh)._jdf.queryExecution().optimizedPlan()
+    above: list[tuple[int, str]] = []
+    reduced = []
+    for line in plan.toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [x for x in above if x[0] < depth] + [(depth, line)]
+        if "Join LeftSemi" in line:
+            reduced.append(any("Join LeftOuter" in x for _, x in above))
+    # Invoices and products are both cut down below their dimension lookups.
+    assert reduced == [True, True]

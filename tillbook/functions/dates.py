@@ -34,11 +34,6 @@ def date_to_key(d: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def date_to_key_or_missing(d: Column | str) -> Column:
-    """As :func:`date_to_key`, with 19000101 for a NULL date."""
-    return F.coalesce(date_to_key(d), F.lit(MISSING_DATE_KEY))
-
-
 def key_to_date(k: Column | str) -> Column:
     """Key to date. A non-NULL key that is no valid date stops the job; NULL stays NULL.
 
@@ -53,8 +48,23 @@ def key_to_date(k: Column | str) -> Column:
 
 
 def try_key_to_date(k: Column | str) -> Column:
-    """Key to date; an invalid key such as 20250230 gives NULL."""
-    return F.try_to_date(F.lpad(_c(k).cast("string"), 8, "0"), "yyyyMMdd")
+    """Key to date; an invalid key such as 20250230 or 202502281 gives NULL."""
+    k = _c(k)
+    # lpad would cut longer keys, so only keys of up to eight digits are read.
+    return F.when(k.between(0, 99_999_999),
+                  F.try_to_date(F.lpad(k.cast("string"), 8, "0"), "yyyyMMdd"))
+
+
+def require_valid_keys(df: DataFrame, *key_cols: str) -> DataFrame:
+    """``df``, failing on a non-NULL key that is no valid date.
+
+    The check is a filter, so it also runs when the dates aren't read.
+    """
+    for c in key_cols:
+        invalid = F.col(c).isNotNull() & try_key_to_date(c).isNull()
+        df = df.where(F.when(invalid, F.raise_error(F.concat(
+            F.lit("invalid date key: "), F.col(c).cast("string"))).cast("boolean")).otherwise(True))
+    return df
 
 
 def key_year(k: Column | str) -> Column:
@@ -65,11 +75,6 @@ def key_month(k: Column | str) -> Column:
     return F.pmod(F.floor(_c(k) / 100), F.lit(100)).cast("int")
 
 
-def try_parse_date(c: Column | str) -> Column:
-    """Text or timestamp to date; unparseable values give NULL."""
-    return _c(c).try_cast("date")
-
-
 def days_late(settled: Column | str, due: Column | str) -> Column:
     """Whole calendar days from due date to settlement; negative when early."""
     return F.datediff(_c(settled), _c(due)).cast("int")
@@ -94,11 +99,6 @@ def keep_last_years(df: DataFrame, date_col: str, as_of: dt.date, years: int = 3
     return df.where(F.col(date_col) >= F.lit(retention_start(as_of, years)))
 
 
-def keep_last_years_key(df: DataFrame, key_col: str, as_of: dt.date, years: int = 3) -> DataFrame:
-    """As :func:`keep_last_years` on a ``yyyyMMdd`` key: key div 10000 >= first year."""
-    return df.where(F.col(key_col) >= F.lit((as_of.year - years + 1) * 10000))
-
-
 def calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included.
 

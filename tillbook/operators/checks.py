@@ -14,13 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: the number of NULLs in each column, plus ``_rows``."""
-    return df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-
-
 def length_profile(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """One row per bounded column: limit, rows over it and the longest length.
 
@@ -74,22 +67,16 @@ def duplicate_summary(df: DataFrame, id_col: str) -> DataFrame:
         F.count(F.lit(1)).alias("DuplicateKeys"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("ExtraRows"))
     if others:
-        row_text = F.to_json(F.struct(*[F.col(c) for c in others]))
+        row = F.struct(*[F.col(c) for c in others])
         conflicts = (df.join(repeated.select(id_col), id_col, "left_semi")
                      .groupBy(id_col)
-                     .agg(F.min(row_text).alias("_lo"), F.max(row_text).alias("_hi"))
-                     .agg(F.count_if(F.col("_lo") != F.col("_hi")).alias("ConflictingKeys")))
+                     .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+                     .agg(F.count_if(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("ConflictingKeys")))
     else:
         conflicts = counts.sparkSession.range(1).select(F.lit(0).cast("long").alias("ConflictingKeys"))
     return side_by_side(counts, conflicts)
 
 
-def duplicate_count(df: DataFrame, id_col: str) -> int:
-    """Number of distinct values of ``id_col`` that occur more than once."""
-    return (df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).count())
-
-
 def orphan_summary(child: DataFrame, column: str, parent: DataFrame,
                    parent_column: str) -> DataFrame:
     """One row: OrphanRows and OrphanKeys of non-NULL ``child.column`` without parent.

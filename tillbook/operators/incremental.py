@@ -61,7 +61,9 @@ class Warehouse:
             reader = reader.schema(WAREHOUSE[name].schema)
         try:
             return reader.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def table(self, name: str) -> DataFrame:

@@ -24,19 +24,12 @@ _INF = float("inf")
 # Rows numbered by one window task; a bucket this size sorts comfortably in
 # executor memory and spills gracefully beyond it.
 ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets: keeps the quantile sketch (relative error
-# 1 / (4 * buckets)) and the broadcast offsets table small. Beyond it buckets
-# simply grow past ROWS_PER_BUCKET; keys stay exact.
-MAX_BUCKETS = 100_000
 
 
 def _bucket_count(df: DataFrame, rows: int | None) -> int:
-    if rows is not None:
-        return min(MAX_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET)))
-    try:
-        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        return 200
+    """As many buckets as shuffle tasks, or more if they would grow too large."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, -(-(rows or 0) // ROWS_PER_BUCKET))
 
 
 def id_bucket_splits(df: DataFrame, order_col: str, buckets: int) -> list[float]:
@@ -55,14 +48,14 @@ def dense_keys(df: DataFrame, order_col: str, key_col: str, start: int = 0,
 
     ``order_col`` must be numeric and, for repeatable keys, unique. The input
     is read twice (bucket sizes, then numbering), so pass a materialized or
-    cheap-to-scan DataFrame. A known row count ``rows`` sizes the buckets
-    (about two million rows each); a single bucket needs no quantile pass.
+    cheap-to-scan DataFrame. A known row count ``rows`` keeps buckets at about
+    two million rows or less.
     """
     n = buckets or _bucket_count(df, rows)
     splits = id_bucket_splits(df, order_col, n)
     tmp_v, tmp_b, tmp_o = "_key_value", "_key_bucket", "_key_offset"
     if len(splits) == 2:
-        # One bucket of at most ROWS_PER_BUCKET rows: number it directly.
+        # All ids are equal, or one bucket was asked for.
         within = Window.partitionBy(F.lit(0)).orderBy(F.col(order_col))
         return df.withColumn(
             key_col, (F.lit(int(start)) + F.row_number().over(within)).cast("long"))

@@ -138,9 +138,10 @@ def source_date_range(src: Sources) -> tuple[dt.date | None, dt.date | None]:
     return row["lo"], row["hi"]
 
 
-def calendar_rows(src: Sources) -> DataFrame:
-    """One row per day from the earliest to the latest source date."""
-    lo, hi = source_date_range(src)
+def calendar_rows(src: Sources, span: tuple[dt.date | None, dt.date | None] | None = None
+                  ) -> DataFrame:
+    """One row per day of ``span``, by default from the earliest to the latest source date."""
+    lo, hi = span or source_date_range(src)
     if lo is None:
         return calendar(src.spark, dt.date(2000, 1, 2), dt.date(2000, 1, 1))
     return calendar(src.spark, lo, hi)

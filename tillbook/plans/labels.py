@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import key_to_date, try_key_to_date
+from tillbook.functions.dates import require_valid_keys, try_key_to_date
 from tillbook.functions.measures import threshold_flag
 from tillbook.operators.forward import next_event_within, sum_next_days
 
@@ -67,15 +67,16 @@ def late_label(fact_receivables: DataFrame, bound: int = 30, strict: bool = Fals
     Date keys are read as dates; an invalid key gives NULL, or stops the job
     in ``strict`` mode. Open receivables (NULL days) are 0.
     """
-    to_date = key_to_date if strict else try_key_to_date
     rows = fact_receivables
     if since_key is not None:
         rows = rows.where(F.col("DataVencimentoKey") >= F.lit(since_key))
+    if strict:
+        rows = require_valid_keys(rows, "DataVencimentoKey", "DataRecebimentoKey")
     return rows.select(
         "RecebimentoID", "ParcelaKey", "ClienteKey", "FormaPagamentoKey",
         "SituacaoTituloKey", "NotaFiscalKey", "DataVencimentoKey", "DataRecebimentoKey",
-        to_date("DataVencimentoKey").alias("DataVencimento"),
-        to_date("DataRecebimentoKey").alias("DataRecebimento"),
+        try_key_to_date("DataVencimentoKey").alias("DataVencimento"),
+        try_key_to_date("DataRecebimentoKey").alias("DataRecebimento"),
         "ValorOriginal", "ValorAtual", "ValorRecebido", "DiasEmAtraso",
         threshold_flag("DiasEmAtraso", bound).alias("Atraso30Dias"))
 

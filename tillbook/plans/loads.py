@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.checks import CheckFailed
 from tillbook.operators.incremental import (IdBounds, LoadResult, Warehouse, append_load,
-                                            high_water_mark, replace_table)
+                                            replace_table)
 from tillbook.plans import dimensions as D
 from tillbook.plans import facts as FX
 from tillbook.sources.schemas import WAREHOUSE
@@ -88,7 +88,29 @@ def _unloaded_source(wh: Warehouse, src: Sources, name: str) -> Sources | None:
         return None
     table, natural_id = FACT_SOURCES[name]
     loaded = existing.select(F.col(natural_id).alias("id"))
-    return src.replace(**{table: src[table].join(loaded, "id", "left_anti")})
+    new = wh.stage(src[table].join(loaded, "id", "left_anti"), f"{name}-new")
+    return with_parents_of(src, table, new)
+
+
+def with_parents_of(src: Sources, table: str, new: DataFrame) -> Sources:
+    """Sources with only the rows ``new`` of ``table`` and the rows they refer to.
+
+    Invoices, installments and products are reduced to the ids in the new rows
+    before any dimension is looked up, so a small batch never joins the
+    history of its parent tables to the dimensions.
+    """
+    def named(parent: str, children: DataFrame, column: str) -> DataFrame:
+        ids = children.select(F.col(column).alias("id")).distinct()
+        return src[parent].join(ids, "id", "left_semi")
+
+    if table == "item_nota_fiscal":
+        return src.replace(item_nota_fiscal=new, produto=named("produto", new, "id_produto"),
+                           nota_fiscal=named("nota_fiscal", new, "id_nota_fiscal"))
+    if table == "conta_receber":
+        installments = named("parcela", new, "id_parcela")
+        return src.replace(conta_receber=new, parcela=installments,
+                           nota_fiscal=named("nota_fiscal", installments, "id_nota_fiscal"))
+    return src.replace(**{table: new})
 
 
 def load_table(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join",
@@ -105,7 +127,8 @@ def load_table(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join",
         rows = batch
     elif name == "FatoVendas" and mode == "watermark":
         existing = wh.read(name)
-        mark = None if existing is None else high_water_mark(existing, "ItemID")
+        # An empty fact has no mark: ids at or below 0 are loaded too.
+        mark = None if existing is None else existing.agg(F.max("ItemID")).first()[0]
         rows = FX.sales_rows(src, _dims(wh, DEPENDS_ON[name]), mark=mark)
     elif name in FACT_SOURCES and mode == "anti_join":
         unloaded = _unloaded_source(wh, src, name)
@@ -118,8 +141,20 @@ def load_table(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join",
 
 
 def build_calendar(wh: Warehouse, src: Sources) -> LoadResult:
-    """Write DimTempo over the full span of source dates."""
-    n = replace_table(wh, WAREHOUSE["DimTempo"], D.calendar_rows(src))
+    """Extend DimTempo to the full span of source dates.
+
+    Days it already holds stay, since facts of archived source rows refer to
+    them. Nothing is written when the span does not grow.
+    """
+    lo, hi = D.source_date_range(src)
+    existing = wh.read("DimTempo")
+    if existing is not None:
+        first, last, n = existing.agg(F.min("Data"), F.max("Data"), F.count("*")).first()
+        if n and (lo is None or (first <= lo and hi <= last)):
+            return LoadResult("DimTempo", n, 0, n)
+        if n:
+            lo, hi = min(lo, first), max(hi, last)
+    n = replace_table(wh, WAREHOUSE["DimTempo"], D.calendar_rows(src, (lo, hi)))
     return LoadResult("DimTempo", n, 0, n)
 
 

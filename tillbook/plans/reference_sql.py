@@ -2,8 +2,8 @@
 
 Each statement reads the source tables registered as views under their own
 names. Surrogate keys are written as ``ROW_NUMBER() OVER (ORDER BY id)`` and
-the forward-looking labels as correlated subqueries, so the statements check
-the Spark jobs' bucketed keys and window forms independently. The tests run
+the forward-looking labels as windows over dates, so the statements check the
+Spark jobs' bucketed keys and day arithmetic independently. The tests run
 them with DuckDB and compare results with the jobs' output.
 """
 
@@ -127,78 +127,26 @@ sales_rows AS (
               - CAST(valor_custo AS DECIMAL(38, 10)) * CAST(quantidade AS DECIMAL(38, 10))
               AS DECIMAL(18, 2)) AS MargemBruta
   FROM sales_keyed WHERE Dimension IS NULL),
-fato_vendas AS (
-  SELECT CAST(ROW_NUMBER() OVER (ORDER BY ItemID) AS BIGINT) AS VendasKey, * FROM sales_rows),
-rec_ext AS (
-  SELECT r.*, pa.id_nota_fiscal AS invoice_id, n.id_cliente
-  FROM conta_receber r
-  JOIN parcela pa ON pa.id = r.id_parcela
-  JOIN nota_fiscal n ON n.id = pa.id_nota_fiscal),
-rec_keyed AS (
-  SELECT e.*, dpa.ParcelaKey, dc.ClienteKey, df.FormaPagamentoKey, ds.SituacaoTituloKey,
-         dn.NotaFiscalKey,
-         CASE WHEN dpa.ParcelaKey IS NULL THEN 'DimParcela'
-              WHEN dc.ClienteKey IS NULL THEN 'DimCliente' END AS Dimension,
-         CASE WHEN dpa.ParcelaKey IS NULL THEN e.id_parcela
-              WHEN dc.ClienteKey IS NULL THEN e.id_cliente END AS MissingID
-  FROM rec_ext e
-  LEFT JOIN dim_parcela dpa ON dpa.ParcelaID = e.id_parcela
-  LEFT JOIN dim_cliente dc ON dc.ClienteID = e.id_cliente
-  LEFT JOIN dim_forma df ON df.FormaPagamentoID = e.id_forma_pagamento
-  LEFT JOIN dim_situacao ds ON ds.SituacaoTituloID = e.id_situacao
-  LEFT JOIN dim_nota dn ON dn.NotaFiscalID = e.invoice_id),
-fato_recebimentos AS (
-  SELECT CAST(ROW_NUMBER() OVER (ORDER BY id) AS BIGINT) AS RecebimentoKey,
-         id AS RecebimentoID, ParcelaKey, ClienteKey, FormaPagamentoKey, SituacaoTituloKey,
-         NotaFiscalKey, CAST({_dk('vencimento')} AS INTEGER) AS DataVencimentoKey,
-         CAST({_dk('data_recebimento')} AS INTEGER) AS DataRecebimentoKey,
-         valor_original AS ValorOriginal, valor_atual AS ValorAtual,
-         CASE WHEN data_recebimento IS NOT NULL THEN valor_atual END AS ValorRecebido,
-         CAST(date_diff('day', vencimento, data_recebimento) AS INTEGER) AS DiasEmAtraso
-  FROM rec_keyed WHERE Dimension IS NULL),
-fato_pagamentos AS (
-  SELECT CAST(ROW_NUMBER() OVER (ORDER BY p.id) AS BIGINT) AS FatoPagamentosKey,
-         p.id AS PagamentoID, p.documento AS Documento, df.FormaPagamentoKey,
-         ds.SituacaoTituloKey, CAST({_dk('p.emissao')} AS INTEGER) AS DataEmissaoKey,
-         CAST({_dk('p.vencimento')} AS INTEGER) AS DataVencimentoKey,
-         CAST({_dk('p.data_pagamento')} AS INTEGER) AS DataPagamentoKey,
-         p.valor_original AS ValorOriginal, p.valor_atual AS ValorAtual,
-         CASE WHEN p.data_pagamento IS NOT NULL THEN p.valor_atual END AS ValorPago,
-         CAST(date_diff('day', p.vencimento, p.data_pagamento) AS INTEGER) AS DiasEmAtraso
-  FROM conta_pagar p
-  LEFT JOIN dim_forma df ON df.FormaPagamentoID = p.id_forma_pagamento
-  LEFT JOIN dim_situacao ds ON ds.SituacaoTituloID = p.id_situacao),
-vendas AS (
-  SELECT f.ClienteKey, f.DateKey, t.Data AS DataVenda, f.ValorVendaReal AS Valor
-  FROM fato_vendas f JOIN dim_tempo t ON t.DateKey = f.DateKey),
-label_recompra AS (
-  SELECT v.ClienteKey, v.DateKey, v.DataVenda, v.Valor,
-         CASE WHEN EXISTS (SELECT 1 FROM vendas v2
-                           WHERE v2.ClienteKey = v.ClienteKey
-                             AND v2.DataVenda > v.DataVenda
-                             AND v2.DataVenda <= v.DataVenda + 90)
-              THEN 1 ELSE 0 END AS Recompra90Dias
-  FROM vendas v),
-label_atraso AS (
-  SELECT RecebimentoID, ParcelaKey, ClienteKey, FormaPagamentoKey, SituacaoTituloKey,
-         NotaFiscalKey, DataVencimentoKey, DataRecebimentoKey,
-         {_date_of_key('DataVencimentoKey')} AS DataVencimento,
-         {_date_of_key('DataRecebimentoKey')} AS DataRecebimento,
-         ValorOriginal, ValorAtual, ValorRecebido, DiasEmAtraso,
-         CASE WHEN DiasEmAtraso > 30 THEN 1 ELSE 0 END AS Atraso30Dias
-  FROM fato_recebimentos),
-por_dia AS (
-  SELECT ClienteKey, DataVenda AS Dia, CAST(SUM(Valor) AS DECIMAL(38, 2)) AS ValorDia,
-         COUNT(*) AS Lines
-  FROM vendas GROUP BY ClienteKey, DataVenda),
-label_valor AS (
-  SELECT * FROM (
-    SELECT a.ClienteKey, a.Dia, a.ValorDia,
-           (SELECT CAST(SUM(a2.ValorDia) AS DECIMAL(38, 2)) FROM por_dia a2
-            WHERE a2.ClienteKey = a.ClienteKey AND a2.Dia > a.Dia
-              AND a2.Dia <= a.Dia + 30) AS ValorProximos30Dias
-    FROM por_dia a) s
-  WHERE ValorProximos30Dias IS NOT NULL)
+fato_customer_days AS (
+  SELECT ClienteKey, DateKey, make_date(DateKey // 10000, DateKey // 100 % 100, DateKey % 100)
+         AS Dia, CAST(SUM(ValorVendaReal) AS DECIMAL(38, 2)) AS ValorDia, COUNT(*) AS Lines
+  FROM fato_vendas GROUP BY ClienteKey, DateKey),
+customer_outlook AS (
+  SELECT *, LEAD(Dia) OVER next_days - Dia AS DaysToNext,
+         CAST(SUM(ValorDia) OVER (next_days RANGE BETWEEN INTERVAL 1 DAY FOLLOWING
+              AND INTERVAL 30 DAY FOLLOWING) AS DECIMAL(38, 2)) AS ValorProximos30Dias
+  FROM customer_days WINDOW next_days AS (PARTITION BY ClienteKey ORDER BY Dia)),
+repurchases AS (
+  SELECT ClienteKey, DateKey, Dia AS DataVenda, ValorVendaReal AS Valor,
+         CAST(COALESCE(DaysToNext <= 90, FALSE) AS INTEGER) AS Recompra90Dias
+  FROM fato_vendas JOIN customer_outlook USING (ClienteKey, DateKey)),
+late_receipts AS (
+  SELECT f.*, c.vencimento AS DataVencimento, c.data_recebimento AS DataRecebimento,
+         CAST(COALESCE(c.data_recebimento > c.vencimento + 30, FALSE) AS INTEGER) AS Atraso30Dias
+  FROM conta_receber c JOIN fato_recebimentos f ON f.RecebimentoID = c.id),
+coming_revenue AS (
+  SELECT ClienteKey, Dia, ValorDia, ValorProximos30Dias
+  FROM customer_outlook WHERE ValorProximos30Dias IS NOT NULL)
 """
 
 
@@ -398,50 +346,50 @@ WAREHOUSE_FOREIGN_KEYS_SQL = _with("\nUNION ALL\n".join(
 
 # Labels and exports ----------------------------------------------------------
 
-REPURCHASE_LABEL_SQL = _with("SELECT * FROM label_recompra")
-LATE_LABEL_SQL = _with("SELECT * FROM label_atraso")
-REVENUE_LABEL_SQL = _with("SELECT * FROM label_valor")
-DAILY_REVENUE_SQL = _with("SELECT * FROM por_dia")
+REPURCHASE_LABEL_SQL = _with("SELECT * FROM repurchases")
+LATE_LABEL_SQL = _with("SELECT * FROM late_receipts")
+REVENUE_LABEL_SQL = _with("SELECT * FROM coming_revenue")
+DAILY_REVENUE_SQL = _with("SELECT * FROM customer_days")
 
 _Y = FIRST_RETAINED_YEAR
 REPURCHASE_EXPORT_SQL = _with(
-    f"SELECT * FROM label_recompra WHERE DataVenda >= DATE '{_Y}-01-01'")
+    f"SELECT * FROM repurchases WHERE DataVenda >= DATE '{_Y}-01-01'")
 LATE_EXPORT_SQL = _with(
-    "SELECT *, CAST(DataVencimentoKey // 10000 AS INTEGER) AS ano FROM label_atraso "
+    "SELECT *, CAST(DataVencimentoKey // 10000 AS INTEGER) AS ano FROM late_receipts "
     f"WHERE DataVencimentoKey // 10000 >= {_Y}")
-REVENUE_EXPORT_SQL = _with(f"SELECT * FROM label_valor WHERE Dia >= DATE '{_Y}-01-01'")
+REVENUE_EXPORT_SQL = _with(f"SELECT * FROM coming_revenue WHERE Dia >= DATE '{_Y}-01-01'")
 REPURCHASE_LAKE_SQL = _with(
     "SELECT *, CAST(year(DataVenda) AS INTEGER) AS ano, "
-    "CAST(month(DataVenda) AS INTEGER) AS mes FROM label_recompra "
+    "CAST(month(DataVenda) AS INTEGER) AS mes FROM repurchases "
     f"WHERE DataVenda >= DATE '{_Y}-01-01'")
 LATE_LAKE_SQL = _with(
     "SELECT *, CAST(DataVencimentoKey // 10000 AS INTEGER) AS ano, "
-    "CAST((DataVencimentoKey // 100) % 100 AS INTEGER) AS mes FROM label_atraso "
+    "CAST((DataVencimentoKey // 100) % 100 AS INTEGER) AS mes FROM late_receipts "
     f"WHERE DataVencimentoKey // 10000 >= {_Y}")
 REVENUE_LAKE_SQL = _with(
     "SELECT *, CAST(year(Dia) AS INTEGER) AS ano, CAST(month(Dia) AS INTEGER) AS mes "
-    f"FROM label_valor WHERE Dia >= DATE '{_Y}-01-01'")
+    f"FROM coming_revenue WHERE Dia >= DATE '{_Y}-01-01'")
 STAGE_TO_LAKE_SQL = _with(f"""
 SELECT 'recompra' AS Slice, CAST(year(DataVenda) AS INTEGER) AS ano,
        CAST(month(DataVenda) AS INTEGER) AS mes, COUNT(*) AS Rows
-FROM label_recompra WHERE DataVenda >= DATE '{_Y}-01-01' GROUP BY 2, 3
+FROM repurchases WHERE DataVenda >= DATE '{_Y}-01-01' GROUP BY 2, 3
 UNION ALL
 SELECT 'atrasos', CAST(DataVencimentoKey // 10000 AS INTEGER),
        CAST((DataVencimentoKey // 100) % 100 AS INTEGER), COUNT(*)
-FROM label_atraso WHERE DataVencimentoKey // 10000 >= {_Y} GROUP BY 2, 3
+FROM late_receipts WHERE DataVencimentoKey // 10000 >= {_Y} GROUP BY 2, 3
 UNION ALL
 SELECT 'valor_30dias', CAST(year(Dia) AS INTEGER), CAST(month(Dia) AS INTEGER), COUNT(*)
-FROM label_valor WHERE Dia >= DATE '{_Y}-01-01' GROUP BY 2, 3
+FROM coming_revenue WHERE Dia >= DATE '{_Y}-01-01' GROUP BY 2, 3
 """)
 RETENTION_COUNTS_SQL = _with(f"""
 SELECT 'recompra' AS Slice, COUNT(*) AS RowsBefore,
-       COUNT(*) FILTER (WHERE DataVenda >= DATE '{_Y}-01-01') AS RowsAfter FROM label_recompra
+       COUNT(*) FILTER (WHERE DataVenda >= DATE '{_Y}-01-01') AS RowsAfter FROM repurchases
 UNION ALL
 SELECT 'atrasos', COUNT(*), COUNT(*) FILTER (WHERE DataVencimentoKey // 10000 >= {_Y})
-FROM label_atraso
+FROM late_receipts
 UNION ALL
 SELECT 'valor_30dias', COUNT(*), COUNT(*) FILTER (WHERE Dia >= DATE '{_Y}-01-01')
-FROM label_valor
+FROM coming_revenue
 """)
 MONTH_REWRITE_SQL = _with("""
 SELECT RecebimentoID, ParcelaKey, ClienteKey, FormaPagamentoKey, SituacaoTituloKey,
@@ -451,7 +399,7 @@ SELECT RecebimentoID, ParcelaKey, ClienteKey, FormaPagamentoKey, SituacaoTituloK
             ELSE ValorAtual END AS ValorAtual,
        ValorRecebido, DiasEmAtraso, Atraso30Dias,
        2025 AS ano, CAST((DataVencimentoKey // 100) % 100 AS INTEGER) AS mes
-FROM label_atraso WHERE DataVencimentoKey BETWEEN 20250101 AND 20250228
+FROM late_receipts WHERE DataVencimentoKey BETWEEN 20250101 AND 20250228
 """)
 
 REFRESH_COUNTS_SQL = _with(f"""
@@ -468,10 +416,10 @@ UNION ALL SELECT 'DimProduto', COUNT(*) FROM dim_produto
 UNION ALL SELECT 'FatoVendas', COUNT(*) FROM fato_vendas
 UNION ALL SELECT 'FatoRecebimentos', COUNT(*) FROM fato_recebimentos
 UNION ALL SELECT 'FatoPagamentos', COUNT(*) FROM fato_pagamentos
-UNION ALL SELECT 'recompra', COUNT(*) FROM label_recompra
+UNION ALL SELECT 'recompra', COUNT(*) FROM repurchases
   WHERE DataVenda >= DATE '{_Y}-01-01'
-UNION ALL SELECT 'atrasos', COUNT(*) FROM label_atraso WHERE DataVencimentoKey // 10000 >= {_Y}
-UNION ALL SELECT 'valor_30dias', COUNT(*) FROM label_valor WHERE Dia >= DATE '{_Y}-01-01'
+UNION ALL SELECT 'atrasos', COUNT(*) FROM late_receipts WHERE DataVencimentoKey // 10000 >= {_Y}
+UNION ALL SELECT 'valor_30dias', COUNT(*) FROM coming_revenue WHERE Dia >= DATE '{_Y}-01-01'
 """)
 
 # Incremental runs, stated as their end state ---------------------------------

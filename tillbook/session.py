@@ -47,13 +47,6 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs rely on for this session."""
-    for k, v in JOB_CONF.items():
-        if k.startswith("spark.sql."):
-            spark.conf.set(k, v)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder shared by all executors, taken from ``spark.checkpoint.dir``.
 

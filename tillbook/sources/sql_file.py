@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def load_sql(spark: SparkSession, path: str) -> str:
-    """The text of a UTF-8 SQL file (any Hadoop URI)."""
-    lines = spark.read.text(path, wholetext=True).collect()
-    return lines[0][0] if lines else ""
+    """The text of one UTF-8 SQL file (any Hadoop URI); a folder of several is refused."""
+    texts = spark.read.text(path, wholetext=True).limit(2).collect()
+    if len(texts) > 1:
+        raise ValueError(f"{path} holds several files; name one SQL file")
+    return texts[0][0] if texts else ""
 
 
 def register_views(frames: Mapping[str, DataFrame]) -> None:

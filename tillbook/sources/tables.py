@@ -58,7 +58,8 @@ class Sources(Mapping):
                  frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given: dict[str, DataFrame] = dict(frames or {})
+        self._frames: dict[str, DataFrame] = dict(self._given)
 
     @classmethod
     def of(cls, spark: SparkSession, frames: dict[str, DataFrame],
@@ -81,9 +82,13 @@ class Sources(Mapping):
     def __len__(self) -> int:
         return len(SOURCE_TABLES)
 
+    def fresh(self) -> "Sources":
+        """A copy that lists the folder's files again, so later arrivals are seen."""
+        return Sources(self.spark, self.folder, self._given)
+
     def replace(self, **frames: DataFrame) -> "Sources":
         """A copy with some tables replaced, e.g. by a subset or a new batch."""
-        merged = dict(self._frames)
+        merged = dict(self._given)
         merged.update({t: conform(t, df) for t, df in frames.items()})
         return Sources(self.spark, self.folder, merged)
 
