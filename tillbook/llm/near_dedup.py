@@ -135,8 +135,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Groups are never expanded into all pairs. Documents with equal sets are
     collapsed first. In each bucket one document is compared with all others,
     starting with a few bands; only buckets that still hold several groups go
-    on, with twice as many documents compared per round, until every pair of
-    different groups that shares a bucket has been compared.
+    on, with eight times as many documents compared per round, until every pair
+    of different groups that shares a bucket has been compared.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = staged(texts.mapInArrow(
@@ -168,12 +168,12 @@ def _links(texts: DataFrame, known: DataFrame, nodes: DataFrame) -> DataFrame:
                   .mapInArrow(_set_batches, f"node {dict(texts.dtypes)['id']}, items array<long>"),
                   "shingle-sets")
     members = members.withColumn("component", F.col("node"))
-    checked = links = None
+    checked = links = groups = None
     turn = 0
     while not members.isEmpty():
-        # Per bucket, the smallest document of each of 1, 2, 4, ... subgroups.
+        # Per bucket, the smallest document of each of 1, 8, 64, ... subgroups.
         bands = FIRST_BANDS[turn] if turn < len(FIRST_BANDS) else BANDS
-        part = F.pmod(F.xxhash64("node"), F.lit(2**max(0, turn - len(FIRST_BANDS))))
+        part = F.pmod(F.xxhash64("node"), F.lit(8**max(0, turn - len(FIRST_BANDS))))
         pivots = (members.where(F.col("band") < bands).groupBy("bucket", part.alias("part"))
                   .agg(F.min(F.struct("node", "n_shingles", "component")).alias("p"))
                   .select("bucket", F.col("p.node").alias("pivot"), F.col("p.n_shingles").alias("m"),
@@ -188,8 +188,9 @@ def _links(texts: DataFrame, known: DataFrame, nodes: DataFrame) -> DataFrame:
         pairs = staged(pairs, "candidate-pairs")
         checked = pairs if checked is None else checked.unionByName(pairs)
         found = staged(_verified(pairs, sets), "verified-links")
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links, "partial-links")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = connected_components(links, "partial-links")
         rest = (members.drop("component")
                 .join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"],
                       "left_anti")
