@@ -30,9 +30,9 @@ SIMILAR = 75
 # A pair at the threshold shares no bucket with probability (1 - 0.75**6)**70,
 # about one in a million.
 BANDS, ROWS = 70, 6
-# Bands whose buckets are looked at in the first rounds. They already connect
-# most large groups, so that later bands rarely compare their members again.
-FIRST_BANDS = (3, 12)
+# Bands whose buckets are looked at first. They already connect most large
+# groups, so that the other bands rarely compare their members again.
+FIRST_BANDS = 3
 EMPTY = np.uint64(2**64 - 1)
 GOLDEN = 0x9E3779B97F4A7C15
 
@@ -134,9 +134,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Groups are never expanded into all pairs. Documents with equal sets are
     collapsed first. In each bucket one document is compared with all others,
-    starting with a few bands; only buckets that still hold several groups go
-    on, with eight times as many documents compared per round, until every pair
-    of different groups that shares a bucket has been compared.
+    starting with a few bands. Documents of buckets that still hold several
+    groups are then compared wherever their rarest shingles allow a link, so no
+    link between documents that share a bucket is lost.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = staged(texts.mapInArrow(
@@ -157,7 +157,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _links(texts: DataFrame, known: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Verified links (a, b) between documents with different sets."""
+    """Verified links (a, b) that connect all near duplicates with different sets."""
     entries = known.select(F.posexplode("buckets").alias("band", "bucket"), "id", "set_a")
     shared = (entries.groupBy("bucket").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high"))
               .where("low < high").select("bucket"))
@@ -167,43 +167,62 @@ def _links(texts: DataFrame, known: DataFrame, nodes: DataFrame) -> DataFrame:
     sets = staged(texts.join(wanted.hint("shuffle_hash"), "id", "left_semi")
                   .mapInArrow(_set_batches, f"node {dict(texts.dtypes)['id']}, items array<long>"),
                   "shingle-sets")
-    members = members.withColumn("component", F.col("node"))
-    checked = links = groups = None
-    turn = 0
-    while not members.isEmpty():
-        # Per bucket, the smallest document of each of 1, 8, 64, ... subgroups.
-        bands = FIRST_BANDS[turn] if turn < len(FIRST_BANDS) else BANDS
-        part = F.pmod(F.xxhash64("node"), F.lit(8**max(0, turn - len(FIRST_BANDS))))
-        pivots = (members.where(F.col("band") < bands).groupBy("bucket", part.alias("part"))
-                  .agg(F.min(F.struct("node", "n_shingles", "component")).alias("p"))
-                  .select("bucket", F.col("p.node").alias("pivot"), F.col("p.n_shingles").alias("m"),
-                          F.col("p.component").alias("pivot_component")))
-        pairs = (members.join(pivots, "bucket")
-                 .where("component != pivot_component")
+    pivots = members.groupBy("bucket").agg(F.min(F.struct("node", "n_shingles")).alias("p")).select(
+        "bucket", F.col("p.node").alias("pivot"), F.col("p.n_shingles").alias("m"))
+    members = staged(members.join(pivots, "bucket").where("node != pivot")
+                     .withColumn("component", F.col("node"))
+                     .withColumn("pivot_component", F.col("pivot")), "bucket-members")
+    links = None
+    for bands in (f"band < {FIRST_BANDS}", f"band >= {FIRST_BANDS}"):
+        pairs = (members.where(bands).where("component != pivot_component")
                  .where(f"100 * least(m, n_shingles) >= {SIMILAR} * greatest(m, n_shingles)")
                  .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"))
                  .distinct())
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "candidate-pairs")
-        checked = pairs if checked is None else checked.unionByName(pairs)
-        found = staged(_verified(pairs, sets), "verified-links")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            groups = connected_components(links, "partial-links")
-        rest = (members.drop("component")
-                .join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"],
-                      "left_anti")
-                .join(groups, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-        mixed = (rest.groupBy("bucket").agg(F.min("component").alias("low"),
-                                            F.max("component").alias("high"))
-                 .where("low < high").select("bucket"))
-        members = staged(rest.join(mixed, "bucket", "left_semi"), "members")
-        turn += 1
-    if links is None:
-        return known.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    return links
+        found = staged(_verified(staged(pairs, "candidate-pairs"), sets), "verified-links")
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links, "partial-links")
+        members = staged(
+            members.drop("component", "pivot_component").join(groups, "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+            .join(groups.select(F.col("node").alias("pivot"),
+                                F.col("component").alias("pivot_component")), "pivot", "left")
+            .withColumn("pivot_component", F.coalesce("pivot_component", "pivot")), "bucket-members")
+    mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"),
+                                           F.max("component").alias("high"))
+             .where("low < high").select("bucket"))
+    unsettled = staged(members.join(mixed, "bucket", "left_semi")
+                       .select("node", "n_shingles", "component").distinct(), "unsettled")
+    rest = staged(_rare_shingle_pairs(unsettled, sets), "candidate-pairs")
+    return links.unionByName(staged(_verified(rest, sets), "verified-links"))
+
+
+def _rare_shingle_pairs(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of documents in different groups that may still be similar enough.
+
+    With every set in one common order, rarest shingles first, two similar
+    sets have their first common shingle near the start of both: what follows
+    it must be large enough for the whole intersection. Passages that many
+    documents share come last, so they bring no pairs together by themselves.
+    """
+    tokens = unsettled.select("node").join(sets, "node").select("node", F.explode("items").alias("item"))
+    common = tokens.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = (tokens.join(common, "item").groupBy("node")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("items")))
+    # ``left`` counts the shingles from this one to the end; those of one document come first.
+    starts = (ordered.join(unsettled, "node")
+              .select("node", "n_shingles", "component", F.size("items").alias("shared"),
+                      F.posexplode("items").alias("at", "token"))
+              .select("node", "n_shingles", "component", F.col("token.item").alias("item"),
+                      (F.col("shared") - F.col("at")).alias("left"))
+              .where(f"100 * left >= {SIMILAR} * n_shingles"))
+    mixed = (starts.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("item"))
+    starts = staged(starts.join(mixed, "item", "left_semi"), "rare-shingles")
+    enough = f"{100 + SIMILAR} * least(x.left, y.left) >= {SIMILAR} * (x.n_shingles + y.n_shingles)"
+    return (starts.alias("x").join(starts.alias("y"), F.expr(
+                f"x.item = y.item AND x.component < y.component AND {enough}"))
+            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
+            .distinct())
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
