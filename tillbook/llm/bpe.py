@@ -35,11 +35,14 @@ class MergeTable:
     def __init__(self, vocab: dict[str, int], merges: list, word_end: str):
         self.vocab, self.word_end = vocab, word_end
         self.size = max(vocab.values()) + 1
-        # The longest token, without its word end, for each two letters it starts with.
-        self.reach: dict[str, int] = {}
+        # Lengths of the tokens that start with the same three letters, longest first.
+        lengths: dict[str, set[int]] = {}
         for token in vocab:
-            token = token.removesuffix(word_end)
-            self.reach[token[:2]] = max(self.reach.get(token[:2], 0), len(token))
+            if not token.endswith(word_end):
+                lengths.setdefault(token[:3], set()).add(len(token))
+        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
+        self.longest_end = max((len(t) - len(word_end) for t in vocab if t.endswith(word_end)),
+                               default=0)
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
         left, right, merged = (np.array([vocab[t] for t in column], np.int64) for column in (
             [a for a, _ in pairs], [b for _, b in pairs], [a + b for a, b in pairs]))
@@ -95,16 +98,20 @@ class MergeTable:
     def guess(self, word: str) -> list[int]:
         """Tokens of one word by longest match from the left."""
         out, start, n = [], 0, len(word)
-        find = self.vocab.get
+        find, lengths = self.vocab.get, self.lengths.get
         while start < n:
-            stop = min(n, start + self.reach.get(word[start:start + 2], 1))
-            token = find(word[start:] + self.word_end) if stop == n else None
-            if token is None and stop == n:
-                stop -= 1
-            while token is None and (token := find(word[start:stop])) is None:
-                stop -= 1
+            if n - start <= self.longest_end:
+                token = find(word[start:] + self.word_end)
+                if token is not None:
+                    out.append(token)
+                    break
+            # Tokens of one or two letters are filed under themselves.
+            for size in (*lengths(word[start:start + 3], ()), 2, 1):
+                # The last letter always carries the word end.
+                if start + size < n and (token := find(word[start:start + size])) is not None:
+                    break
             out.append(token)
-            start = stop
+            start += size
         return out
 
     def merge(self, words: list[str]) -> list[list[int]]:
@@ -167,7 +174,9 @@ class Codec:
         self.letters = {b: c for c, b in byte_letters().items()}
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[str, tuple[bytes, str]] = {}
+        # Token ids and decoded text of known pieces.
+        self.ids: dict[str, bytes] = {}
+        self.texts: dict[str, str] = {}
 
     def split(self, piece: str) -> list[str | int]:
         """Normalized words, as byte letters, and ids of special tokens."""
@@ -191,7 +200,7 @@ class Codec:
         ids = dict(zip(words, self.table.encode_words(words)))
         for piece, parts in new.items():
             tokens = [t for p in parts for t in (ids[p] if isinstance(p, str) else (p,))]
-            self.known[piece] = array("i", tokens).tobytes(), self.decode(tokens)
+            self.ids[piece], self.texts[piece] = array("i", tokens).tobytes(), self.decode(tokens)
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' texts, separated by blanks; the file names no other decoder."""
@@ -200,13 +209,14 @@ class Codec:
     def __call__(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
         """Token ids (32-bit) and decoded text of every text."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        used = {p for pieces in split for p in pieces}
-        if len(self.known) > CACHE_PIECES:
-            self.known = {p: self.known[p] for p in used & self.known.keys()}
-        self.learn(used - self.known.keys())
-        found = [[self.known[p] for p in pieces] for pieces in split]
-        return ([b"".join([ids for ids, _ in f]) for f in found],
-                [" ".join([text for _, text in f if text]) for f in found])
+        used = set().union(*split)
+        if len(self.ids) > CACHE_PIECES:
+            self.ids = {p: self.ids[p] for p in used & self.ids.keys()}
+            self.texts = {p: self.texts[p] for p in self.ids}
+        self.learn(used - self.ids.keys())
+        ids, decoded = self.ids.__getitem__, self.texts.__getitem__
+        return ([b"".join(map(ids, pieces)) for pieces in split],
+                [" ".join(filter(None, map(decoded, pieces))) for pieces in split])
 
 
 def encode_decode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id",
