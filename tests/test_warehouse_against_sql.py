@@ -13,6 +13,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_for
 from tillbook.operators.incremental import Warehouse
+from tillbook.plans import cash as C
 from tillbook.plans import exports as X
 from tillbook.plans import labels as L
 from tillbook.plans import margins as MG
@@ -95,6 +96,17 @@ def test_seller_report_matches_sql(loaded):
     assert_same_rows(got, con, S.SELLER_MONTHLY_SALES_SQL)
 
 
+def test_cash_reports_match_sql(loaded):
+    wh, _, con = loaded
+    aging = C.receivables_aging(wh.table("FatoRecebimentos"), wh.table("DimNotaFiscal"),
+                                wh.table("DimCliente"), AS_OF)
+    assert aging.columns == C.AGING_COLUMNS
+    assert_same_rows(aging, con, S.RECEIVABLES_AGING_SQL)
+    flow = C.monthly_cash_flow(wh.table("FatoRecebimentos"), wh.table("FatoPagamentos"))
+    assert flow.columns == C.CASH_FLOW_COLUMNS
+    assert_same_rows(flow, con, S.MONTHLY_CASH_FLOW_SQL)
+
+
 def test_retained_slices_match_sql(loaded):
     wh, _, con = loaded
     fv, fr, cal = wh.table("FatoVendas"), wh.table("FatoRecebimentos"), wh.table("DimTempo")

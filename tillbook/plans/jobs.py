@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillbook.operators.incremental import Warehouse
+from tillbook.plans import cash as C
 from tillbook.plans import exports as X
 from tillbook.plans import labels as L
 from tillbook.plans import margins as MG
@@ -239,6 +240,21 @@ def seller_monthly_sales(spark: SparkSession, source_folder: str) -> DataFrame:
     return MG.seller_monthly_sales(wh.table("FatoVendas"), wh.table("DimVendedor"))
 
 
+def receivables_aging(spark: SparkSession, source_folder: str,
+                      as_of: dt.date | None = None) -> DataFrame:
+    """Receivables open on ``as_of`` (default: today) by days overdue and customer type."""
+    wh = DerivedWarehouse(_sources(spark, source_folder),
+                          ("FatoRecebimentos", "DimNotaFiscal", "DimCliente"))
+    return C.receivables_aging(wh.table("FatoRecebimentos"), wh.table("DimNotaFiscal"),
+                               wh.table("DimCliente"), as_of or dt.date.today())
+
+
+def monthly_cash_flow(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Money received, paid and still due per month, with the running balance."""
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoRecebimentos", "FatoPagamentos"))
+    return C.monthly_cash_flow(wh.table("FatoRecebimentos"), wh.table("FatoPagamentos"))
+
+
 # Exports -------------------------------------------------------------------
 
 def export_repurchase_csv(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,

@@ -621,6 +621,49 @@ FROM fato_vendas f LEFT JOIN dim_vendedor v ON v.VendedorKey = f.VendedorKey
 GROUP BY 1, 2, 3, 4, 5
 """)
 
+# As of 2026-12-31.
+RECEIVABLES_AGING_SQL = """
+WITH people AS (
+  SELECT id, 'Pessoa Física' AS kind FROM pessoa_fisica
+  UNION ALL SELECT id, 'Pessoa Jurídica' FROM pessoa_juridica),
+unpaid AS (
+  SELECT p.kind, r.valor_original, r.valor_atual, DATE '2026-12-31' - r.vencimento AS days
+  FROM conta_receber r JOIN parcela i ON i.id = r.id_parcela
+  JOIN nota_fiscal n ON n.id = i.id_nota_fiscal JOIN people p ON p.id = n.id_cliente
+  WHERE n.data_venda <= DATE '2026-12-31'
+    AND COALESCE(r.data_recebimento, DATE '9999-12-31') > DATE '2026-12-31')
+SELECT kind AS Tipo_Pessoa,
+       CASE WHEN days < 0 THEN 'not due' WHEN days < 31 THEN '0-30' WHEN days < 61 THEN '31-60'
+            WHEN days < 91 THEN '61-90' ELSE 'over 90' END AS Bucket,
+       COUNT(*) AS Receivables, CAST(SUM(valor_original) AS DECIMAL(38, 2)) AS ValorOriginal,
+       CAST(SUM(valor_atual) AS DECIMAL(38, 2)) AS ValorAtual
+FROM unpaid GROUP BY 1, 2
+"""
+
+MONTHLY_CASH_FLOW_SQL = _with("""
+, moves AS (
+  SELECT DataRecebimentoKey // 100 AS m, ValorRecebido AS r, 0 AS p, 0 AS ar, 0 AS ap
+  FROM fato_recebimentos WHERE DataRecebimentoKey IS NOT NULL
+  UNION ALL SELECT DataPagamentoKey // 100, 0, ValorPago, 0, 0
+  FROM fato_pagamentos WHERE DataPagamentoKey IS NOT NULL
+  UNION ALL SELECT DataVencimentoKey // 100, 0, 0, ValorAtual, 0
+  FROM fato_recebimentos WHERE DataRecebimentoKey IS NULL
+  UNION ALL SELECT DataVencimentoKey // 100, 0, 0, 0, ValorAtual
+  FROM fato_pagamentos WHERE DataPagamentoKey IS NULL),
+span AS (
+  SELECT unnest(generate_series(MIN(make_date(m // 100, m % 100, 1)),
+                                MAX(make_date(m // 100, m % 100, 1)), INTERVAL 1 MONTH)) AS d
+  FROM moves),
+sums AS (
+  SELECT year(d) AS y, month(d) AS mo, COALESCE(SUM(r), 0) AS r, COALESCE(SUM(p), 0) AS p,
+         COALESCE(SUM(ar), 0) AS ar, COALESCE(SUM(ap), 0) AS ap
+  FROM span LEFT JOIN moves ON m = year(d) * 100 + month(d) GROUP BY 1, 2)
+SELECT CAST(y AS INTEGER) AS Ano, CAST(mo AS INTEGER) AS Mes, r AS Recebido, p AS Pago,
+       r - p AS Saldo, SUM(r - p) OVER (ORDER BY y, mo) AS SaldoAcumulado,
+       ar AS AReceber, ap AS APagar
+FROM sums
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "read_sources_typed": SOURCE_ROW_COUNTS_SQL,
     "check_not_null_sources": SOURCE_NULL_COUNTS_SQL,
@@ -671,4 +714,6 @@ ORACLE_SQL: dict[str, str] = {
     "payables_late_30d": LATE_PAYABLES_LABEL_SQL,
     "sales_margin_by_category_month": SALES_MARGIN_BY_CATEGORY_MONTH_SQL,
     "seller_monthly_sales": SELLER_MONTHLY_SALES_SQL,
+    "receivables_aging": RECEIVABLES_AGING_SQL,
+    "monthly_cash_flow": MONTHLY_CASH_FLOW_SQL,
 }
