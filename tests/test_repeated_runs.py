@@ -11,6 +11,7 @@ from tests.small import D, base_sales, day
 from tillbook.functions.dates import require_valid_keys, try_key_to_date
 from tillbook.operators.checks import duplicate_summary
 from tillbook.operators.incremental import Warehouse
+from tillbook.plans import jobs
 from tillbook.plans.loads import load_all, load_table
 from tillbook.session import new_run_folder
 from tillbook.sources.sql_file import load_sql
@@ -71,3 +72,20 @@ def test_line_that_lands_before_its_invoice_is_loaded_later(spark):
     assert sorted(r.ItemID for r in wh.table("FatoVendas").collect()) == [1, 2]
     # The sale's day was not in the calendar when the stream began.
     assert wh.table("DimTempo").where("DateKey = 20250301").count() == 1
+
+
+def test_lake_published_from_a_loaded_warehouse_has_its_keys(spark, tmp_path):
+    people = [(3, "VENDEDOR"), (4, "BIA"), (9, "ANA")]
+    first = (1000, "NF1", D("1.00"), day("2025-01-01"), 9, 3, 1)
+    later = (1001, "NF2", D("1.00"), day("2025-01-02"), 4, 3, 1)
+    wh = Warehouse(spark, new_run_folder(spark, "test"))
+    load_all(wh, base_sales(spark, [LINE], [first], people=people))
+    # The customer of the second night has the lower id but the later key.
+    load_all(wh, base_sales(spark, [LINE, (2, 1001, *LINE[2:])], [first, later], people=people))
+    rows = jobs.lake_repurchase(spark, "unread", dt.date(2025, 12, 31), warehouse=wh.folder)
+    keyed = rows.join(wh.table("DimCliente"), "ClienteKey")
+    assert sorted((r.ClienteKey, r.ClienteID, r.DataVenda.day) for r in keyed.collect()) == [
+        (1, 9, 1), (2, 4, 2)]
+    (tmp_path / "count.sql").write_text("SELECT COUNT(*) AS n FROM vw_Recompra90Dias")
+    assert jobs.run_sql_file(spark, "unread", str(tmp_path / "count.sql"),
+                             warehouse=wh.folder).first().n == 2

@@ -256,68 +256,84 @@ def monthly_cash_flow(spark: SparkSession, source_folder: str) -> DataFrame:
 
 
 # Exports -------------------------------------------------------------------
+# With ``warehouse``, the folder of a loaded warehouse, these jobs publish its own
+# tables, so their keys are those of its dimensions; the sources aren't read.
+
+def _published_from(spark: SparkSession, source_folder: str, warehouse: str | None,
+                    tables: tuple[str, ...]) -> Warehouse | DerivedWarehouse:
+    if warehouse:
+        return Warehouse(spark, warehouse)
+    return DerivedWarehouse(_sources(spark, source_folder), tables)
+
 
 def export_repurchase_csv(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
-                          years: int = 3, out_folder: str | None = None) -> DataFrame:
+                          years: int = 3, out_folder: str | None = None,
+                          warehouse: str | None = None) -> DataFrame:
     """The last ``years`` years of the repurchase label as CSV ``recompra``."""
     as_of = as_of or dt.date.today()
-    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
+    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES)
     rows = X.repurchase_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.export_csv(rows, out_folder or new_run_folder(spark, "stage"), "recompra",
                         X.REPURCHASE_SCHEMA)
 
 
 def export_late_csv(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
-                    years: int = 3, out_folder: str | None = None) -> DataFrame:
+                    years: int = 3, out_folder: str | None = None,
+                    warehouse: str | None = None) -> DataFrame:
     """The last ``years`` years (by due year) of the late label as CSV ``atrasos``."""
     as_of = as_of or dt.date.today()
-    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoRecebimentos",))
+    wh = _published_from(spark, source_folder, warehouse, ("FatoRecebimentos",))
     rows = X.late_slice(wh.table("FatoRecebimentos"), as_of, years)
     return X.export_csv(rows, out_folder or new_run_folder(spark, "stage"), "atrasos",
                         X.LATE_CSV_SCHEMA)
 
 
 def export_revenue_csv(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
-                       years: int = 3, out_folder: str | None = None) -> DataFrame:
+                       years: int = 3, out_folder: str | None = None,
+                       warehouse: str | None = None) -> DataFrame:
     """The last ``years`` years of the revenue label as CSV ``valor_30dias``."""
     as_of = as_of or dt.date.today()
-    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
+    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES)
     rows = X.revenue_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.export_csv(rows, out_folder or new_run_folder(spark, "stage"), "valor_30dias",
                         X.REVENUE_SCHEMA)
 
 
 def lake_repurchase(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
-                    years: int = 3, lake: str | None = None) -> DataFrame:
+                    years: int = 3, lake: str | None = None,
+                    warehouse: str | None = None) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
+    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES)
     rows = X.repurchase_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.publish_lake(rows, lake or new_run_folder(spark, "lake"), "recompra")
 
 
 def lake_late(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
-              years: int = 3, lake: str | None = None) -> DataFrame:
+              years: int = 3, lake: str | None = None,
+              warehouse: str | None = None) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoRecebimentos",))
+    wh = _published_from(spark, source_folder, warehouse, ("FatoRecebimentos",))
     rows = X.late_slice(wh.table("FatoRecebimentos"), as_of, years, with_year=False)
     return X.publish_lake(rows, lake or new_run_folder(spark, "lake"), "atrasos")
 
 
 def lake_revenue(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
-                 years: int = 3, lake: str | None = None) -> DataFrame:
+                 years: int = 3, lake: str | None = None,
+                 warehouse: str | None = None) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
+    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES)
     rows = X.revenue_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.publish_lake(rows, lake or new_run_folder(spark, "lake"), "valor_30dias")
 
 
 def export_slices_csv(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
-                      years: int = 3, out_folder: str | None = None) -> str:
+                      years: int = 3, out_folder: str | None = None,
+                      warehouse: str | None = None) -> str:
     """Write the three slice CSV files into one folder and return that folder."""
     as_of = as_of or dt.date.today()
     out = out_folder or new_run_folder(spark, "stage")
-    wh = DerivedWarehouse(_sources(spark, source_folder),
-                          ("FatoVendas", "FatoRecebimentos", "DimTempo"))
+    wh = _published_from(spark, source_folder, warehouse,
+                         ("FatoVendas", "FatoRecebimentos", "DimTempo"))
     fv, fr, cal = wh.table("FatoVendas"), wh.table("FatoRecebimentos"), wh.table("DimTempo")
     write_csv(X.repurchase_slice(fv, cal, as_of, years), f"{out}/recompra")
     write_csv(X.late_slice(fr, as_of, years), f"{out}/atrasos")
@@ -326,17 +342,19 @@ def export_slices_csv(spark: SparkSession, source_folder: str, as_of: dt.date |
 
 
 def csv_stage_to_lake(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
-                      years: int = 3, lake: str | None = None) -> DataFrame:
+                      years: int = 3, lake: str | None = None,
+                      warehouse: str | None = None) -> DataFrame:
     """Stage the slices as CSV, then convert the CSV files into the lake."""
-    stage = export_slices_csv(spark, source_folder, as_of, years)
+    stage = export_slices_csv(spark, source_folder, as_of, years, warehouse=warehouse)
     return X.stage_to_lake(spark, stage, lake or new_run_folder(spark, "lake"))
 
 
 def retention_counts(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
-                     years: int = 3) -> DataFrame:
+                     years: int = 3,
+                     warehouse: str | None = None) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = DerivedWarehouse(_sources(spark, source_folder),
-                          ("FatoVendas", "FatoRecebimentos", "DimTempo"))
+    wh = _published_from(spark, source_folder, warehouse,
+                         ("FatoVendas", "FatoRecebimentos", "DimTempo"))
     return X.retention_counts(wh.table("FatoVendas"), wh.table("FatoRecebimentos"),
                               wh.table("DimTempo"), as_of, years)
 
@@ -395,8 +413,12 @@ def warehouse_views(wh: Warehouse) -> dict[str, DataFrame]:
 
 def run_sql_file(spark: SparkSession, source_folder: str, sql_path: str,
                  args: dict | None = None, warehouse: str | None = None) -> DataFrame:
-    """Load the warehouse, register tables and label views, run a SQL file over them."""
-    wh, _ = full_warehouse(spark, source_folder, warehouse)
+    """Run a SQL file over the warehouse tables and label views.
+
+    ``warehouse`` is the folder of a loaded warehouse; without it, one is loaded
+    from the sources first.
+    """
+    wh = Warehouse(spark, warehouse) if warehouse else full_warehouse(spark, source_folder)[0]
     return run_sql_text_file(spark, sql_path, warehouse_views(wh), args)
 
 
