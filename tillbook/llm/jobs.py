@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tillbook.llm.bpe import encode_decode
 from tillbook.llm.exact_dedup import mark_duplicates
 from tillbook.llm.language import identify_languages
+from tillbook.llm.license_scan import scan_licenses
 from tillbook.llm.near_dedup import near_duplicates
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality_model import score_quality
 from tillbook.llm.quality_rules import judge_quality
+from tillbook.llm.resampling import resample
 from tillbook.llm.secret_scan import BASE_RULES, find_secrets, span_text
 from tillbook.llm.sharding import assign_shards
 from tillbook.llm.url_filter import judge_urls
@@ -114,3 +116,24 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = table(spark, sf_dir, "documents"), id_remainder(4) == 2
     found = identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which licences every document names or quotes, and where it names the common ones."""
+    found = scan_licenses(table(spark, sf_dir, "documents"))
+    starts, named = F.col("phrases.start"), F.col("phrases.label")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.concat(named, F.col("spans.label"))).alias("labels"),
+        "score", "spans")
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts; the best five per cent are ranked."""
+    return resample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
