@@ -61,16 +61,17 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Rows are found again by id and digest. Only where the row that stays is
     itself repeated are those repeats reduced to one, in a step of their own.
+    Column names don't matter: rows travel as one struct.
     """
     marks = mark_duplicates(docs, id_col, text_col).select(
-        F.col(id_col).alias("_id"), F.col("digest").alias("_digest"),
-        F.col(id_col).eqNullSafe(F.col("keep_id")).alias("_repeat"), "kept")
+        F.struct(F.col(id_col).alias("id"), "digest").alias("key"),
+        F.col(id_col).eqNullSafe(F.col("keep_id")).alias("repeated"), "kept")
     losers = staged(marks.where("NOT kept").drop("kept").distinct(), "duplicates")
     digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
-    kept = docs.join(losers, same, "left_anti")
-    repeats = losers.where("_repeat")
-    if repeats.isEmpty():
-        return kept
-    once = docs.join(repeats, same).dropDuplicates(["_id", "_digest"]).select(*docs.columns)
-    return kept.unionByName(once)
+    rows = docs.select(F.struct("*").alias("doc"),
+                       F.struct(F.col(id_col).alias("id"), digest.alias("digest")).alias("key"))
+    kept = rows.join(losers, "key", "left_anti")
+    repeats = losers.where("repeated")
+    if not repeats.isEmpty():
+        kept = kept.unionByName(rows.join(repeats, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("doc.*")

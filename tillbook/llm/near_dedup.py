@@ -130,7 +130,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked; ``component_id`` is the smallest id reachable over links, and the
     document with that id stays. Upper-case A-Z counts as lower case. A text
     without words is linked with nothing, and so is a row without an id, which
-    has no ``component_id`` and stays. Rows with the same id count as one document.
+    has no ``component_id`` and stays. Rows with the same id count as one document:
+    where ids can repeat over different texts, let ``id_col`` be a struct of the id
+    and a hash of the text.
 
     Groups are never expanded into all pairs. Documents with equal sets are
     collapsed first. In each bucket one document is compared with all others,

@@ -135,11 +135,15 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]",
     """``docs`` with every secret replaced by ``mark``; other columns stay.
 
     Overlapping secrets are replaced together. A missing text stays missing.
+    Column names don't matter: rows travel as one struct.
     """
+    text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     found = (find_secrets(docs, rules, id_col, text_col).where(F.size("spans") > 0)
-             .select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"),
-                     F.col("spans").alias("_spans")).dropDuplicates(["_id", "_hash"]))
-    text = F.col(text_col)
+             .select(F.struct(F.col(id_col).alias("id"), "text_hash").alias("key"), "spans")
+             .dropDuplicates(["key"]))
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(
+        F.col(id_col).alias("id"), text_hash.alias("text_hash")).alias("key"))
+    text = F.col("doc").getField(text_col)
 
     def step(state: Column, s: Column) -> Column:
         fresh = s["start"] >= state["at"]
@@ -150,10 +154,9 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]",
                         .otherwise(state["out"]).alias("out"))
 
     clean = F.aggregate(
-        "_spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), step,
+        "spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), step,
         lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"),
                                                  F.lit(2**31 - 1))))
-    joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
-    return joined.select(*(F.when(F.col("_spans").isNull(), text).otherwise(clean).alias(c)
-                           if c == text_col else docs[c] for c in docs.columns))
+    new_text = F.when(F.col("spans").isNull(), text).otherwise(clean)
+    return rows.join(found, "key", "left").select(
+        *(new_text.alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns))
