@@ -20,32 +20,43 @@ from tillbook.llm.staging import staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are unusable or probably bad."""
-    bad = judge_quality(docs).where(f"{UNUSABLE} OR NOT good").select(
-        F.col("doc_id").alias("bad_id"), "text_hash").distinct()
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id"))
-                     & (text_hash == F.col("text_hash")), "left_anti")
+    """Drop documents that are unusable or probably bad.
+
+    Every row is judged by its own text and kept or dropped on the spot, so
+    missing and repeated ids don't matter. Missing and empty texts are unusable.
+    """
+    whole_rows = docs.select(F.struct("*").alias("doc_id"), "text")
+    return judge_quality(whole_rows).where(f"good AND NOT ({UNUSABLE})").select("doc_id.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one row of each text, the one with the largest id; a missing text counts as empty."""
     return drop_duplicates(docs)
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows count as one document only if both id and text are equal; such rows
+    stay or go together. Texts without words are near duplicates of nothing.
+    """
+    key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    groups = near_duplicates(docs.select(key.alias("key"), "text"), id_col="key")
+    dropped = groups.where("NOT kept").select("key").distinct()
+    return (docs.select(F.struct("*").alias("doc"), key.alias("key"))
+            .join(dropped, "key", "left_anti").select("doc.*"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts."""
+    """Replace credentials in every text and bring ``n_chars`` up to date.
+
+    No row is dropped; a missing text stays missing and has no ``n_chars``.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences."""
+    """Lay all documents out in training sequences; a text without tokens still has its end mark."""
     return pack_documents(docs)
 
 
