@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from tillbook.operators.checks import (CheckFailed, problems_of, validate_batch,
                                        violation_counts)
 from tillbook.operators.keys import dense_keys
+from tillbook.operators.versions import Version, VersionedTable
 from tillbook.sources.schemas import WAREHOUSE, TableSpec
 
 REJECT_DIMENSION = "_reject_dimension"
@@ -38,11 +39,16 @@ PENDING_EPOCH = "_pending_epoch"
 
 
 class Warehouse:
-    """A folder of Parquet tables, one sub-folder per warehouse table."""
+    """A folder of Parquet tables, one sub-folder per warehouse table.
+
+    Warehouse tables have versions (:mod:`tillbook.operators.versions`), so read
+    them with :meth:`table`. Records of streams are plain folders that only grow.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._staged: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -50,17 +56,17 @@ class Warehouse:
     def staging_path(self, name: str) -> str:
         return f"{self.folder}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
-    def read(self, name: str) -> DataFrame | None:
-        """The table as written, or None if it was never written.
+    def files(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name))
 
-        Tables with a spec are read with its schema, which skips schema
-        inference over the files' footers.
-        """
-        reader = self.spark.read
+    def read(self, name: str, version: Version | None = None) -> DataFrame | None:
+        """The table as written (or as of ``version``), or None if it was never written."""
         if name in WAREHOUSE:
-            reader = reader.schema(WAREHOUSE[name].schema)
+            files = self.files(name)
+            version = version or files.current()
+            return files.read(version, WAREHOUSE[name].schema) if version.number else None
         try:
-            return reader.parquet(self.path(name))
+            return self.spark.read.parquet(self.path(name))
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -96,8 +102,15 @@ class Warehouse:
         """Write ``df`` to a fresh staging folder and read it back."""
         path = self.staging_path(name)
         df.write.mode("overwrite").parquet(path)
+        self._staged.append(path)
         return self.spark.read.parquet(path)
 
+    def clear_staging(self) -> None:
+        """Delete what this object staged so far; nothing may read it any more."""
+        while self._staged:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._staged.pop())
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
 
 @dataclass
 class LoadResult:
@@ -108,14 +121,6 @@ class LoadResult:
     rejects: DataFrame | None = field(default=None, repr=False)
 
 
-def high_water_mark(df: DataFrame | None, column: str) -> int:
-    """Largest value of ``column``, 0 for a missing or empty table."""
-    if df is None:
-        return 0
-    value = df.agg(F.max(column)).first()[0]
-    return int(value) if value is not None else 0
-
-
 IdBounds = tuple[int | None, int | None]
 
 
@@ -164,9 +169,13 @@ def append_load(wh: Warehouse, spec: TableSpec, batch: DataFrame,
     A failed check raises :class:`CheckFailed` before anything is written.
     ``bounds`` (see :func:`new_rows`) narrow the anti-join to the batch's ids.
     ``already_new`` says the batch was built only from source rows whose id
-    is not in the target yet, so the anti-join is not repeated.
+    is not in the target yet, so the anti-join is not repeated. ``parents`` may
+    hold the part of a referenced table that the batch can refer to. Keys go on
+    from the largest one that the table's version records.
     """
-    existing = wh.read(spec.name)
+    files = wh.files(spec.name)
+    base = files.current()
+    existing = wh.read(spec.name, base) if base.number else None
     candidates = batch if already_new else new_rows(batch, existing, spec.natural_id,
                                                     mode, bounds)
     has_rejects = REJECT_DIMENSION in batch.columns
@@ -200,21 +209,62 @@ def append_load(wh: Warehouse, spec: TableSpec, batch: DataFrame,
     if inserted or existing is None:
         # The first load writes the table even when empty, so it exists with
         # its schema; later empty batches write nothing.
-        start = high_water_mark(existing, spec.key)
-        keyed = dense_keys(accepted, spec.natural_id, spec.key, start=start,
+        keyed = dense_keys(accepted, spec.natural_id, spec.key, start=base.last_key,
                            rows=accepted_rows)
-        out = keyed.select([F.col(c).cast(t) for c, t in spec.columns])
-        out.write.mode("append").parquet(wh.path(spec.name))
+        part = files.write(keyed.select([F.col(c).cast(t) for c, t in spec.columns]))
+        files.commit(base, (*base.parts, part), base.last_key + inserted)
     return LoadResult(spec.name, extracted, rejected, inserted, rejects)
 
 
-def replace_table(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
-    """Write a whole table (the calendar) after checking it; returns its row count."""
-    staged = wh.stage(rows.select([F.col(c).cast(t) for c, t in spec.columns]),
-                      f"{spec.name}-batch")
-    problems = validate_batch(spec.name, staged, spec.required, spec.key,
-                              spec.max_lengths)
+def append_checked(wh: Warehouse, spec: TableSpec, rows: DataFrame, base: Version) -> None:
+    """Append rows that bring their own key (calendar days) to version ``base`` of the table."""
+    files = wh.files(spec.name)
+    staged = wh.stage(rows.select([F.col(c).cast(t) for c, t in spec.columns]), f"{spec.name}-batch")
+    problems = validate_batch(spec.name, staged, spec.required, spec.key, spec.max_lengths)
     if problems:
         raise CheckFailed(spec.name, problems)
-    staged.write.mode("overwrite").parquet(wh.path(spec.name))
-    return staged.count()
+    files.commit(base, (*base.parts, files.write(staged)), base.last_key)
+
+
+def update_rows(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
+    """Bring columns of stored rows up to date; returns how many rows changed.
+
+    ``rows`` holds the natural id and the columns to compare. Only files that
+    hold a row with a difference (NULL equals NULL) are written anew, and the
+    table switches to them in one step. Ids that aren't stored are left out,
+    stored rows that ``rows`` lacks stay as they are, and surrogate keys never
+    change. A failed check raises :class:`CheckFailed` before anything is written.
+    """
+    files = wh.files(spec.name)
+    base = files.current()
+    if not base.number:
+        return 0
+    types = dict(spec.columns)
+    columns = [c for c in rows.columns if c != spec.natural_id]
+    new = rows.select(spec.natural_id, F.struct(*(F.col(c).cast(types[c]) for c in columns)).alias("_new"))
+    stored = files.read(base, spec.schema)
+    changed = wh.stage(
+        stored.select(spec.natural_id, F.struct(*columns).alias("_old"),
+                      F.col("_metadata.file_path").alias("_file"))
+        .join(new, spec.natural_id).where(~F.col("_old").eqNullSafe(F.col("_new")))
+        .select(spec.natural_id, "_file", "_new.*"), f"{spec.name}-changed")
+    counts = {r["Check"]: r["Count"] for r in violation_counts(
+        changed, [c for c in spec.required if c in columns], spec.natural_id,
+        {c: n for c, n in spec.max_lengths.items() if c in columns},
+        [(fk.column, wh.table(fk.parent), fk.parent_column)
+         for fk in spec.foreign_keys if fk.column in columns]).collect()}
+    problems = problems_of(counts)
+    if problems:
+        raise CheckFailed(spec.name, problems)
+    if not counts["rows"]:
+        return 0
+    touched = {"/".join(r[0].split("/")[-2:]) for r in changed.select("_file").distinct().collect()}
+    old = files.read(Version(base.number, tuple(sorted(touched))), spec.schema)
+    fresh = changed.select(spec.natural_id, F.struct(*columns).alias("_new"))
+    # In id order, so that later reads of an id range skip most of each file.
+    rewritten = (old.join(fresh, spec.natural_id, "left")
+                 .select(*(F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+                           if c in columns else F.col(c) for c in spec.column_names))
+                 .repartitionByRange(spec.natural_id).sortWithinPartitions(spec.natural_id))
+    files.commit(base, (*files.without(base, touched), files.write(rewritten)), base.last_key)
+    return int(counts["rows"])

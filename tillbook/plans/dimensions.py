@@ -8,6 +8,7 @@ Text is copied byte for byte: no trimming, case change or normalization.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,10 +122,13 @@ CALENDAR_DATES = (
 )
 
 
-def source_date_range(src: Sources) -> tuple[dt.date | None, dt.date | None]:
-    """Earliest and latest non-NULL source date, as one aggregate per table."""
+def source_date_range(src: Sources, tables: Iterable[str] | None = None
+                      ) -> tuple[dt.date | None, dt.date | None]:
+    """Earliest and latest non-NULL date of the source tables (or of ``tables`` only)."""
     parts = []
     for table, cols in CALENDAR_DATES:
+        if tables is not None and table not in tables:
+            continue
         df = src[table]
         lows = [F.min(c) for c in cols]
         highs = [F.max(c) for c in cols]
@@ -138,10 +142,9 @@ def source_date_range(src: Sources) -> tuple[dt.date | None, dt.date | None]:
     return row["lo"], row["hi"]
 
 
-def calendar_rows(src: Sources, span: tuple[dt.date | None, dt.date | None] | None = None
-                  ) -> DataFrame:
-    """One row per day of ``span``, by default from the earliest to the latest source date."""
-    lo, hi = span or source_date_range(src)
+def calendar_rows(src: Sources) -> DataFrame:
+    """One row per day from the earliest to the latest source date."""
+    lo, hi = source_date_range(src)
     if lo is None:
         return calendar(src.spark, dt.date(2000, 1, 2), dt.date(2000, 1, 1))
     return calendar(src.spark, lo, hi)

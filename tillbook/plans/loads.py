@@ -6,6 +6,7 @@ they look keys up in and after the calendar their date keys refer to.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.checks import CheckFailed
-from tillbook.operators.incremental import (IdBounds, LoadResult, Warehouse, append_load,
-                                            replace_table)
+from tillbook.functions.dates import calendar
+from tillbook.operators.incremental import (IdBounds, LoadResult, Warehouse, append_checked,
+                                            append_load)
+from tillbook.operators.versions import VersionConflict
 from tillbook.plans import dimensions as D
 from tillbook.plans import facts as FX
 from tillbook.sources.schemas import WAREHOUSE
@@ -115,7 +118,8 @@ def with_parents_of(src: Sources, table: str, new: DataFrame) -> Sources:
 
 def load_table(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join",
                batch: DataFrame | None = None,
-               bounds: IdBounds | None = None) -> LoadResult:
+               bounds: IdBounds | None = None,
+               parents: dict[str, DataFrame] | None = None) -> LoadResult:
     """Append the new rows of one keyed table (its dependencies must be loaded).
 
     In ``watermark`` mode the sales load reads the largest loaded line id
@@ -137,24 +141,42 @@ def load_table(wh: Warehouse, src: Sources, name: str, mode: str = "anti_join",
     else:
         rows = BUILDERS[name](src, wh)
     return append_load(wh, WAREHOUSE[name], rows, mode=mode, bounds=bounds,
-                       already_new=already_new)
+                       already_new=already_new, parents=parents)
 
 
-def build_calendar(wh: Warehouse, src: Sources) -> LoadResult:
-    """Extend DimTempo to the full span of source dates.
+def build_calendar(wh: Warehouse, src: Sources, tables: Iterable[str] | None = None) -> LoadResult:
+    """Extend DimTempo to the span of the source dates (of ``tables``; default: all).
 
-    Days it already holds stay, since facts of archived source rows refer to
-    them. Nothing is written when the span does not grow.
+    Only days it lacks are added: facts of archived source rows refer to the
+    others. If another load extends it at the same time, the days that are still
+    missing are worked out again.
     """
-    lo, hi = D.source_date_range(src)
-    existing = wh.read("DimTempo")
-    if existing is not None:
-        first, last, n = existing.agg(F.min("Data"), F.max("Data"), F.count("*")).first()
-        if n and (lo is None or (first <= lo and hi <= last)):
-            return LoadResult("DimTempo", n, 0, n)
-        if n:
-            lo, hi = min(lo, first), max(hi, last)
-    n = replace_table(wh, WAREHOUSE["DimTempo"], D.calendar_rows(src, (lo, hi)))
+    lo, hi = D.source_date_range(src, tables)
+    while True:
+        try:
+            return _extend_calendar(wh, lo, hi)
+        except VersionConflict:
+            continue
+
+
+def _extend_calendar(wh: Warehouse, lo: dt.date | None, hi: dt.date | None) -> LoadResult:
+    base = wh.files("DimTempo").current()
+    first, last, n = None, None, 0
+    if base.number:
+        first, last, n = wh.read("DimTempo", base).agg(F.min("Data"), F.max("Data"), F.count("*")).first()
+    one = dt.timedelta(days=1)
+    if lo is None:
+        spans = []
+    elif not n:
+        spans = [(lo, hi)]
+    else:
+        spans = [(a, b) for a, b in ((lo, first - one), (last + one, hi)) if a <= b]
+    if spans or not base.number:
+        # The first load writes the table even when there are no days yet.
+        days = [calendar(wh.spark, a, b) for a, b in spans or [(dt.date(2000, 1, 2), dt.date(2000, 1, 1))]]
+        append_checked(wh, WAREHOUSE["DimTempo"], days[0] if len(days) == 1 else days[0].unionByName(days[1]),
+                       base)
+        n += sum((b - a).days + 1 for a, b in spans)
     return LoadResult("DimTempo", n, 0, n)
 
 

@@ -18,8 +18,6 @@ JOB_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    # MIN/MAX/COUNT over Parquet answered from file footers (high-water marks).
-    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
