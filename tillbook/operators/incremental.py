@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tillbook.operators.checks import (CheckFailed, problems_of, validate_batch,
@@ -98,6 +99,18 @@ class Warehouse:
         (rows.withColumn(PENDING_EPOCH, F.lit(int(epoch)).cast("long"))
          .write.mode("append").parquet(self.path(f"_pending/{source_table}")))
 
+    def write_epoch(self, name: str, rows: DataFrame, epoch: int) -> None:
+        """Keep rows of one micro-batch; if that is replayed, it replaces them."""
+        rows.write.mode("overwrite").parquet(f"{self.path(name)}/epoch={epoch}")
+
+    def read_epochs(self, name: str, schema: T.StructType, last: int) -> DataFrame | None:
+        """The rows that :meth:`write_epoch` kept of micro-batches up to ``last``; None before any."""
+        files = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        if not files.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(files):
+            return None
+        reader = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("epoch", T.LongType())]))
+        return reader.parquet(self.path(name)).where(F.col("epoch") <= last).drop("epoch")
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh staging folder and read it back."""
         path = self.staging_path(name)
@@ -241,7 +254,8 @@ def update_rows(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
         return 0
     types = dict(spec.columns)
     columns = [c for c in rows.columns if c != spec.natural_id]
-    new = rows.select(spec.natural_id, F.struct(*(F.col(c).cast(types[c]) for c in columns)).alias("_new"))
+    new = rows.select(spec.natural_id, F.struct(*(
+        F.col(c).cast(types[c]).alias(c) for c in columns)).alias("_new"))
     stored = files.read(base, spec.schema)
     changed = wh.stage(
         stored.select(spec.natural_id, F.struct(*columns).alias("_old"),

@@ -9,7 +9,7 @@ and the id that missed in ``_reject_dimension``/``_reject_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_to_key
@@ -108,15 +108,36 @@ def sales_rows(src: Sources, dims: dict[str, DataFrame], mark: int | None = None
         reject_dim.alias(REJECT_DIMENSION), reject_id.alias(REJECT_ID))
 
 
-def receivable_rows(src: Sources, dims: dict[str, DataFrame],
-                    receivables: DataFrame | None = None) -> DataFrame:
+def bill_state(bills: DataFrame, dims: dict[str, DataFrame], settled: str, settled_key: str,
+               settled_value: str, *more: Column) -> DataFrame:
+    """The fact columns that come from a bill's own row, which change when it is settled.
+
+    Payment method and status keys are optional. ``more`` are further columns to keep.
+    """
+    rows = lookup_key(bills, dims["DimFormaPagamento"], "id_forma_pagamento",
+                      "FormaPagamentoID", "FormaPagamentoKey", "FormaPagamentoKey")
+    rows = lookup_key(rows, dims["DimSituacaoTitulo"], "id_situacao", "SituacaoTituloID",
+                      "SituacaoTituloKey", "SituacaoTituloKey")
+    key, value, late = settlement(settled, "vencimento", "valor_atual")
+    return rows.select(
+        *more, "FormaPagamentoKey", "SituacaoTituloKey",
+        date_to_key("vencimento").alias("DataVencimentoKey"), key.alias(settled_key),
+        F.col("valor_original").alias("ValorOriginal"), F.col("valor_atual").alias("ValorAtual"),
+        value.alias(settled_value), late.alias("DiasEmAtraso"))
+
+
+def receivable_state(src: Sources, dims: dict[str, DataFrame], *more: Column) -> DataFrame:
+    return bill_state(src["conta_receber"], dims, "data_recebimento", "DataRecebimentoKey",
+                      "ValorRecebido", F.col("id").alias("RecebimentoID"), *more)
+
+
+def receivable_rows(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
     """Receivables fact rows (without RecebimentoKey).
 
     Extracted: receivables whose installment and that installment's invoice
     exist. Installment and customer keys are required; payment method, status
     and invoice keys are optional.
     """
-    rec = src["conta_receber"] if receivables is None else receivables
     inst = src["parcela"].select(F.col("id").alias("id_parcela"),
                                  F.col("id_nota_fiscal").alias("_invoice"))
     inv = src["nota_fiscal"].select(F.col("id").alias("_invoice"), "id_cliente")
@@ -127,38 +148,17 @@ def receivable_rows(src: Sources, dims: dict[str, DataFrame],
     inst = inst.join(inv, "_invoice")
     inst = lookup_key(inst, dims["DimParcela"], "id_parcela", "ParcelaID", "ParcelaKey",
                       "ParcelaKey")
-    rows = rec.join(inst, "id_parcela")
-    rows = lookup_key(rows, dims["DimFormaPagamento"], "id_forma_pagamento",
-                      "FormaPagamentoID", "FormaPagamentoKey", "FormaPagamentoKey")
-    rows = lookup_key(rows, dims["DimSituacaoTitulo"], "id_situacao", "SituacaoTituloID",
-                      "SituacaoTituloKey", "SituacaoTituloKey")
-    paid_key, paid, late = settlement("data_recebimento", "vencimento", "valor_atual")
+    rows = receivable_state(src, dims, F.col("id_parcela")).join(inst, "id_parcela")
     reject_dim, reject_id = first_missing(RECEIVABLE_LOOKUP_ORDER)
     return rows.select(
-        F.col("id").alias("RecebimentoID"), "ParcelaKey", "ClienteKey",
-        "FormaPagamentoKey", "SituacaoTituloKey", "NotaFiscalKey",
-        date_to_key("vencimento").alias("DataVencimentoKey"),
-        paid_key.alias("DataRecebimentoKey"),
-        F.col("valor_original").alias("ValorOriginal"),
-        F.col("valor_atual").alias("ValorAtual"),
-        paid.alias("ValorRecebido"), late.alias("DiasEmAtraso"),
+        "RecebimentoID", "ParcelaKey", "ClienteKey", "FormaPagamentoKey", "SituacaoTituloKey",
+        "NotaFiscalKey", "DataVencimentoKey", "DataRecebimentoKey", "ValorOriginal", "ValorAtual",
+        "ValorRecebido", "DiasEmAtraso",
         reject_dim.alias(REJECT_DIMENSION), reject_id.alias(REJECT_ID))
 
 
 def payable_rows(src: Sources, dims: dict[str, DataFrame]) -> DataFrame:
     """Payables fact rows (without FatoPagamentosKey); no payable is skipped."""
-    rows = src["conta_pagar"]
-    rows = lookup_key(rows, dims["DimFormaPagamento"], "id_forma_pagamento",
-                      "FormaPagamentoID", "FormaPagamentoKey", "FormaPagamentoKey")
-    rows = lookup_key(rows, dims["DimSituacaoTitulo"], "id_situacao", "SituacaoTituloID",
-                      "SituacaoTituloKey", "SituacaoTituloKey")
-    paid_key, paid, late = settlement("data_pagamento", "vencimento", "valor_atual")
-    return rows.select(
-        F.col("id").alias("PagamentoID"), F.col("documento").alias("Documento"),
-        "FormaPagamentoKey", "SituacaoTituloKey",
-        date_to_key("emissao").alias("DataEmissaoKey"),
-        date_to_key("vencimento").alias("DataVencimentoKey"),
-        paid_key.alias("DataPagamentoKey"),
-        F.col("valor_original").alias("ValorOriginal"),
-        F.col("valor_atual").alias("ValorAtual"),
-        paid.alias("ValorPago"), late.alias("DiasEmAtraso"))
+    return bill_state(src["conta_pagar"], dims, "data_pagamento", "DataPagamentoKey", "ValorPago",
+                      F.col("id").alias("PagamentoID"), F.col("documento").alias("Documento"),
+                      date_to_key("emissao").alias("DataEmissaoKey"))
