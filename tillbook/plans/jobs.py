@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillbook.operators.incremental import Warehouse
+from tillbook.plans import activity as A
 from tillbook.plans import cash as C
 from tillbook.plans import exports as X
 from tillbook.plans import labels as L
 from tillbook.plans import margins as MG
 from tillbook.plans import models as M
+from tillbook.plans import predictions as P
 from tillbook.plans import quality as Q
 from tillbook.plans.derived import DerivedWarehouse
 from tillbook.plans import reconcile as R
@@ -255,6 +257,37 @@ def monthly_cash_flow(spark: SparkSession, source_folder: str) -> DataFrame:
     return C.monthly_cash_flow(wh.table("FatoRecebimentos"), wh.table("FatoPagamentos"))
 
 
+def purchases_after_receipts(spark: SparkSession, source_folder: str) -> DataFrame:
+    """What customers bought after each receipt of a bill."""
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoVendas", "FatoRecebimentos"))
+    return L.purchases_after_receipts(wh.table("FatoRecebimentos"), wh.table("FatoVendas"))
+
+
+def active_customers_any_period(spark: SparkSession, source_folder: str,
+                                summaries: str | None = None) -> DataFrame:
+    """Distinct buyers and payers of every period, from monthly summaries written first."""
+    src, folder = _sources(spark, source_folder), summaries or new_run_folder(spark, "activity")
+    for feed in A.FEEDS:
+        A.summarise_months(src, folder, feed)
+    return A.active_customers(spark, folder)
+
+
+# Predictions ---------------------------------------------------------------
+
+def score_open_receivables(spark: SparkSession, source_folder: str,
+                           as_of: dt.date | None = None) -> DataFrame:
+    """The chance of each receivable open on ``as_of`` (default: today) to be paid late."""
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoRecebimentos", "DimNotaFiscal"))
+    return P.score_open_bills(wh.table("FatoRecebimentos"), wh.table("DimNotaFiscal"), as_of or dt.date.today())
+
+
+def predict_customer_purchases(spark: SparkSession, source_folder: str,
+                               as_of: dt.date | None = None) -> DataFrame:
+    """Each customer's chance of a purchase and expected revenue after ``as_of`` (default: today)."""
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoVendas", "DimCliente"))
+    return P.predict_purchases(wh.table("FatoVendas"), wh.table("DimCliente"), as_of or dt.date.today())
+
+
 # Exports -------------------------------------------------------------------
 # With ``warehouse``, the folder of a loaded warehouse, these jobs publish its own
 # tables, so their keys are those of its dimensions; the sources aren't read.

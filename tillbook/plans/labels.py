@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import require_valid_keys, try_key_to_date
 from tillbook.functions.measures import threshold_flag
-from tillbook.operators.forward import next_event_within, sum_next_days
+from tillbook.operators.forward import days_ahead_in, next_event_within, sum_next_days
 
 REPURCHASE_COLUMNS = ["ClienteKey", "DateKey", "DataVenda", "Valor", "Recompra90Dias"]
 LATE_COLUMNS = ["RecebimentoID", "ParcelaKey", "ClienteKey", "FormaPagamentoKey",
@@ -115,3 +115,22 @@ def revenue_label(fact_sales: DataFrame, calendar: DataFrame, horizon: int = 30,
             .select("ClienteKey", "Dia", "ValorDia",
                     F.col("ValorProximos30Dias").cast("decimal(38,2)")
                     .alias("ValorProximos30Dias")))
+
+
+def purchases_after_receipts(fact_receivables: DataFrame, fact_sales: DataFrame, bound: int = 30,
+                             event_days: int = 90, sum_days: int = 30) -> DataFrame:
+    """Per received bill: did the customer buy again, and for how much, after the receipt?
+
+    Sales on the receipt day don't count. Several receipts of a customer see the
+    same sales.
+    """
+    received = fact_receivables.where(F.col("DataRecebimentoKey").isNotNull()).select(
+        "RecebimentoID", "ClienteKey", "DiasEmAtraso", threshold_flag("DiasEmAtraso", bound).alias("Atraso30Dias"),
+        try_key_to_date("DataRecebimentoKey").alias("Dia"))
+    sales = (fact_sales.groupBy("ClienteKey", "DateKey").agg(F.sum("ValorVendaReal").alias("Valor"))
+             .select("ClienteKey", try_key_to_date("DateKey").alias("Dia"), "Valor"))
+    ahead = days_ahead_in(sales, received, "ClienteKey", "Dia", "Valor", event_days, sum_days,
+                          "Comprou90Dias", "ValorProximos30Dias")
+    return received.join(ahead, ["ClienteKey", "Dia"]).select(
+        "RecebimentoID", "DiasEmAtraso", "Atraso30Dias", "Comprou90Dias",
+        F.col("ValorProximos30Dias").cast("decimal(38,2)").alias("ValorProximos30Dias"))

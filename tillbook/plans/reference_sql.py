@@ -664,7 +664,19 @@ SELECT CAST(y AS INTEGER) AS Ano, CAST(mo AS INTEGER) AS Mes, r AS Recebido, p A
 FROM sums
 """)
 
+PURCHASES_AFTER_RECEIPTS_SQL = _with(f"""
+  SELECT r.RecebimentoID, r.DiasEmAtraso,
+         CAST(COALESCE(r.DiasEmAtraso > 30, FALSE) AS INTEGER) AS Atraso30Dias,
+         CAST(COUNT(s.ClienteKey) > 0 AS INTEGER) AS Comprou90Dias,
+         SUM(s.ValorVendaReal) FILTER (s.sold <= r.received + 30) AS ValorProximos30Dias
+  FROM (SELECT *, {_date_of_key('DataRecebimentoKey')} AS received FROM fato_recebimentos
+        WHERE DataRecebimentoKey IS NOT NULL) r
+  LEFT JOIN (SELECT *, {_date_of_key('DateKey')} AS sold FROM fato_vendas) s
+    ON s.ClienteKey = r.ClienteKey AND s.sold > r.received AND s.sold <= r.received + 90
+  GROUP BY r.RecebimentoID, r.DiasEmAtraso""")
+
 ORACLE_SQL: dict[str, str] = {
+    "purchases_after_receipts": PURCHASES_AFTER_RECEIPTS_SQL,
     "read_sources_typed": SOURCE_ROW_COUNTS_SQL,
     "check_not_null_sources": SOURCE_NULL_COUNTS_SQL,
     "check_unique_sources": SOURCE_DUPLICATES_SQL,
