@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.staging import staged
 from tillbook.llm.trigrams import required_trigrams
+from tillbook.operators.membership import key_bits, with_match
 
 
 @dataclass(frozen=True)
@@ -106,14 +107,17 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES,
         [(g, k, j, len(conditions[k][j])) for k, j, g in clauses],
         "gram string, rule int, clause int, size int")
     postings = index.select("id", "text_hash", F.explode("grams").alias("gram"))
-    candidates = (postings.join(F.broadcast(needed), "gram")
+    # Texts without a candidate rule are turned away where they are, not shuffled.
+    candidates = staged(postings.join(F.broadcast(needed), "gram")
                   .groupBy("id", "text_hash", "rule", "clause", "size")
                   .agg(F.count_distinct("gram").alias("found")).where("found = size")
-                  .groupBy("id", "text_hash").agg(F.collect_set("rule").alias("rules")))
+                  .groupBy("id", "text_hash").agg(F.collect_set("rule").alias("rules")), "candidates")
+    key = F.struct("id", "text_hash")
+    likely = with_match(base, key, key_bits(candidates, key), "likely").where("likely")
 
     spans = F.concat(*(F.when(F.array_contains("rules", k), rule_spans(F.col("text"), r, k))
                        .otherwise(F.array()) for k, r in enumerate(rules) if k not in scanned))
-    verified = (base.alias("a").join(candidates.alias("b"), F.col("a.id").eqNullSafe(F.col("b.id"))
+    verified = (likely.alias("a").join(candidates.alias("b"), F.col("a.id").eqNullSafe(F.col("b.id"))
                        & (F.col("a.text_hash") == F.col("b.text_hash")))
                 .select("a.id", "a.text_hash", spans.alias("found"))
                 .where(F.size("found") > 0).dropDuplicates(["id", "text_hash"]))
@@ -138,11 +142,12 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]",
     Column names don't matter: rows travel as one struct.
     """
     text_hash = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    found = (find_secrets(docs, rules, id_col, text_col).where(F.size("spans") > 0)
-             .select(F.struct(F.col(id_col).alias("id"), "text_hash").alias("key"), "spans")
-             .dropDuplicates(["key"]))
-    rows = docs.select(F.struct("*").alias("doc"), F.struct(
-        F.col(id_col).alias("id"), text_hash.alias("text_hash")).alias("key"))
+    found = staged(find_secrets(docs, rules, id_col, text_col).where(F.size("spans") > 0)
+                   .select(F.struct(F.col(id_col).alias("id"), "text_hash").alias("key"), "spans")
+                   .dropDuplicates(["key"]), "secrets")
+    rows = with_match(docs.select(F.struct("*").alias("doc"), F.struct(
+        F.col(id_col).alias("id"), text_hash.alias("text_hash")).alias("key")),
+        F.col("key"), key_bits(found, F.col("key")), "likely")
     text = F.col("doc").getField(text_col)
 
     def step(state: Column, s: Column) -> Column:
@@ -158,5 +163,6 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]",
         lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"),
                                                  F.lit(2**31 - 1))))
     new_text = F.when(F.col("spans").isNull(), text).otherwise(clean)
-    return rows.join(found, "key", "left").select(
+    changed = rows.where("likely").join(found, "key", "left").select(
         *(new_text.alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns))
+    return changed.unionByName(rows.where("NOT likely").select("doc.*"))
