@@ -119,8 +119,9 @@ def merkle_manifest(docs: DataFrame, columns: list[str], group_col: str, id_col:
     """
     # A text that sorts like the group and is never missing.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("-"))
-    rows = docs.select(tree.alias("tree"), F.col(id_col).alias("id"), row_digest(columns).alias("digest"),
-                       row_digest(received or columns).alias("received"))
+    # Staged, since dealing rows out by ranges reads them twice.
+    rows = staged(docs.select(tree.alias("tree"), F.col(id_col).alias("id"), row_digest(columns).alias("digest"),
+                              row_digest(received or columns).alias("received")), "row-digests")
     leaves = with_places(rows, ["tree"], [F.asc("id"), F.asc("digest")], "leaves")
     levels = build_levels(leaves, fanout)
     groups = with_places(roots(levels).withColumnRenamed("tree", "group"), [], [F.asc("group")], "groups")
