@@ -49,9 +49,9 @@ def assign_shards(docs: DataFrame, limit: int, id_col: str = "doc_id",
         F.shiftleft(content, ROW_BITS).bitwiseOR(row).alias("code")), "row-codes")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     depth = min(CODE_BITS, max(0, math.ceil(math.log2(total / limit))) if total > limit else 0)
-    done, low, pending = [], 0, rows
+    done, low, pending = [], depth, rows
     while True:
-        high = min(CODE_BITS, max(depth, low) + STEP)
+        high = min(CODE_BITS, low + STEP)
         pending = pending.withColumn("cell", prefix(F.col("code"), high))
         cells = pending.groupBy("cell").agg(F.sum("n_bytes").alias("n_bytes"),
                                             F.count("*").alias("n"))
