@@ -166,8 +166,11 @@ def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     kind = dict(docs.dtypes)[id_col]
     features = staged(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                       .mapInArrow(measure, f"id {kind}, features array<float>"), "text-features")
-    chosen = (features.join(labelled.select(F.col(id_col).alias("id"), "quality")
-                            .where("quality IS NOT NULL"), "id")
+    known = labelled.select(F.col(id_col).alias("id"), "quality").where("quality IS NOT NULL")
+    # Ids are cut off at the hash below which a few more than ``train_rows`` lie, so
+    # all tasks together send no more than that to the driver.
+    share = min(1.0, (1.05 * train_rows + 100) / max(known.count(), 1))
+    chosen = (features.join(known.where(F.xxhash64("id") <= int(share * (2**64 - 2**12)) - 2**63), "id")
               .orderBy(F.xxhash64("id"), "id", "quality", "features")
               .limit(train_rows).select("features", "quality").toPandas())
     x = np.array(chosen["features"].tolist(), np.float32).reshape(-1, len(FEATURES))
