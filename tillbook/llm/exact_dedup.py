@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.staging import staged
+from tillbook.operators.membership import without_keys
 
 # Digests that the sketch reports, and the counters it keeps. Any digest with
 # more than about one in MAX_TRACKED rows is sure to be among the counters.
@@ -70,7 +71,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
     rows = docs.select(F.struct("*").alias("doc"),
                        F.struct(F.col(id_col).alias("id"), digest.alias("digest")).alias("key"))
-    kept = rows.join(losers, "key", "left_anti")
+    kept = without_keys(rows, losers, "key")
     repeats = losers.where("repeated")
     if not repeats.isEmpty():
         kept = kept.unionByName(rows.join(repeats, "key", "left_semi").dropDuplicates(["key"]))
