@@ -17,6 +17,7 @@ from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality_rules import judge_quality
 from tillbook.llm.secret_scan import redact_secrets
 from tillbook.llm.staging import staged
+from tillbook.operators.membership import without_keys
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +43,9 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     groups = near_duplicates(docs.select(key.alias("key"), "text"), id_col="key")
-    dropped = groups.where("NOT kept").select("key").distinct()
-    return (docs.select(F.struct("*").alias("doc"), key.alias("key"))
-            .join(dropped, "key", "left_anti").select("doc.*"))
+    dropped = staged(groups.where("NOT kept").select("key").distinct(), "near-copies")
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return without_keys(rows, dropped, "key").select("doc.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,3 +33,13 @@ def with_match(rows: DataFrame, key: Column, keys: tuple[DataFrame, int], name:
             .join(F.broadcast(bitmaps.withColumnRenamed("bucket", "_bucket")), "_bucket", "left")
             .withColumn("_byte", byte).withColumn(name, F.coalesce(is_set, F.lit(False)))
             .drop("_bucket", "_at", "_byte", "bitmap"))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` whose ``column`` is not in ``keys`` (a written table); only likely matches are shuffled.
+
+    ``rows`` are read twice, which costs less than shuffling wide ones.
+    """
+    marked = with_match(rows, F.col(column), key_bits(keys, F.col(column)), "_likely")
+    rest = marked.where("_likely").join(keys, column, "left_anti")
+    return marked.where("NOT _likely").unionByName(rest).drop("_likely")
