@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tillbook.llm.bpe import encode_decode
-from tillbook.llm.language import fit_language_model, identify_languages
+from tillbook.llm.language import block_marginals, fit_language_model, identify_languages, marginals
 from tillbook.llm.packing import best_fit, pack_documents
 from tillbook.llm.quality_model import score_quality
 from tillbook.llm.quality_rules import fit_votes, judge_quality, posterior
@@ -122,3 +122,11 @@ def test_languages_within_a_text(docs, spark):
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(table, known).collect()}
     assert [got[i][0] for i in range(1, 7)] == ["en", "de", "en", "und", "und", "und"]
     assert got[3][1] < got[1][1]
+
+
+def test_long_texts_in_blocks_match_one_pass():
+    rng = np.random.default_rng(5)
+    lengths = np.array([0, 5, 16, 17, 100, 1, 32, 0])
+    words, steps = rng.normal(size=(lengths.sum(), 3)) * 3, rng.normal(size=(3, 3))
+    assert np.allclose(block_marginals(words, lengths, steps, size=16), marginals(words, lengths, steps))
+    assert block_marginals(words[:0], lengths[:1], steps).shape == (0, 3)

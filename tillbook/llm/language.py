@@ -25,6 +25,8 @@ TABLE_BITS = 18
 # Made-up training sequences: this many words, in stretches of one language.
 SEQUENCES, SEQUENCE_WORDS, STRETCH = 2000, 64, 16
 EPOCHS, RATE, BATCH = 4, 0.3, 100
+# Longer texts are worked on in blocks of this many words, all at once.
+BLOCK_WORDS = 2048
 
 
 def spelling_features(data: np.ndarray, starts: np.ndarray,
@@ -46,10 +48,13 @@ def spelling_features(data: np.ndarray, starts: np.ndarray,
 
 
 def marginals(emission: np.ndarray, lengths: np.ndarray, steps: np.ndarray,
-              pairs: np.ndarray | None = None) -> np.ndarray:
+              pairs: np.ndarray | None = None,
+              around: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
     """Label probabilities of every word, by forward-backward over all sequences.
 
-    If given, ``pairs`` receives the expected number of steps between labels.
+    If given, ``pairs`` receives the expected number of steps between labels, and
+    ``around`` holds what the words before and after each sequence say about its
+    first and last label.
 
     ``emission`` holds the words of all sequences one after another. Step t
     handles the t-th word of every sequence that is long enough at once.
@@ -60,21 +65,21 @@ def marginals(emission: np.ndarray, lengths: np.ndarray, steps: np.ndarray,
     longest = int(size[0]) if len(size) else 0
     active = np.searchsorted(-size, -np.arange(longest), side="left")
     change = np.exp(steps)
+    before, after = (x[order] for x in around or (np.ones((len(lengths), local.shape[1])),) * 2)
     forward = np.empty_like(local)
     for t in range(longest):
         at = start[:active[t]] + t
-        state = local[at] if t == 0 else (state[:active[t]] @ change) * local[at]
+        state = (before[:active[t]] if t == 0 else state[:active[t]] @ change) * local[at]
         state /= state.sum(axis=1, keepdims=True)
         forward[at] = state
     back = np.ones((0, local.shape[1]))
     for t in range(longest - 1, -1, -1):
         at = start[:active[t]] + t
-        fresh = np.ones((active[t] - len(back), local.shape[1]))
-        back = np.concatenate((back, fresh))
+        back = np.concatenate((back, after[len(back):active[t]]))
         seen = back * local[at]
         if pairs is not None and t:
-            before = forward[start[:active[t]] + t - 1]
-            joint = before[:, :, None] * change * seen[:, None, :]
+            previous = forward[start[:active[t]] + t - 1]
+            joint = previous[:, :, None] * change * seen[:, None, :]
             pairs += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
         forward[at] *= back
         back = seen @ change.T
@@ -82,6 +87,40 @@ def marginals(emission: np.ndarray, lengths: np.ndarray, steps: np.ndarray,
     return forward / np.maximum(forward.sum(axis=1, keepdims=True), 1e-300)
 
 
+def block_marginals(emission: np.ndarray, lengths: np.ndarray, steps: np.ndarray,
+                    size: int = BLOCK_WORDS) -> np.ndarray:
+    """The same as :func:`marginals`, with as many steps for a very long text as for ``size`` words.
+
+    A block's words together act on the labels around it like one matrix. All
+    blocks' matrices are multiplied up side by side; a pass over them tells each
+    block what lies before and after it.
+    """
+    blocks = -(-lengths // size)
+    if not len(lengths) or blocks.max() <= 1:
+        return marginals(emission, lengths, steps)
+    text = np.repeat(np.arange(len(lengths)), blocks)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    parts = np.minimum(lengths[text] - nth * size, size)
+    start = np.cumsum(parts) - parts
+    joined = np.flatnonzero(blocks[text] > 1)
+    change, k = np.exp(steps), emission.shape[1]
+    product = np.zeros((len(text), k, k))
+    for t in range(size):
+        here = joined[parts[joined] > t]
+        word = emission[start[here] + t]
+        word = np.exp(word - word.max(axis=1, keepdims=True))
+        found = (np.eye(k) if t == 0 else product[here] @ change) * word[:, None, :]
+        product[here] = found / found.sum(axis=(1, 2), keepdims=True)
+    before, after = np.ones((len(text), k)), np.ones((len(text), k))
+    for b in joined[nth[joined] > 0]:
+        before[b] = before[b - 1] @ product[b - 1] @ change
+        before[b] /= before[b].sum()
+    for b in joined[nth[joined] > 0][::-1]:
+        after[b - 1] = change @ product[b] @ after[b]
+        after[b - 1] /= after[b - 1].sum()
+    return marginals(emission, parts, steps, around=(before, after))
+
+
 @dataclass
 class LanguageModel:
     labels: list[str]
@@ -101,7 +140,7 @@ class LanguageModel:
         # Every distinct word is scored once.
         _, first, which = np.unique(Hasher(data)(starts, ends), return_index=True, return_inverse=True)
         rows, owner = spelling_features(data, starts[first], ends[first])
-        found = marginals(self.emissions(rows, owner, len(first))[which], lengths, self.steps)
+        found = block_marginals(self.emissions(rows, owner, len(first))[which], lengths, self.steps)
         sums = np.concatenate((np.zeros((1, len(self.labels))), found.cumsum(axis=0)))
         stops = np.cumsum(lengths)
         return (sums[stops] - sums[stops - lengths]) / np.maximum(lengths, 1)[:, None]
