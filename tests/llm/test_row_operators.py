@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+from tillbook.llm import near_dedup
 from tillbook.llm.exact_dedup import drop_duplicates, mark_duplicates
 from tillbook.llm.near_dedup import near_duplicates
 from tillbook.llm.sharding import assign_shards
@@ -55,6 +56,19 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: {(len(s), group[i], group[i] == i)} for i, s in enumerate(sets)}
 
 
+def test_frequent_shingles_bring_every_pair_together_once(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SQUARE", 3)
+    # Forty made-up sets that hold the same eight shingles; every fourth has two of its own.
+    sets = {n: list(range(8)) + ([100 + n, 200 + n] if n % 4 == 0 else []) for n in range(40)}
+    nodes = spark.createDataFrame([(n, len(s), n // 2) for n, s in sets.items()],
+                                  "node long, n_shingles long, component long")
+    items = spark.createDataFrame(list(sets.items()), "node long, items array<long>")
+    found = [tuple(r) for r in near_dedup._rare_shingle_pairs(nodes, items).collect()]
+    wanted = {(a, b) for a in sets for b in sets if a > b and a // 2 != b // 2
+              and 100 * 8 >= 75 * len(set(sets[a]) | set(sets[b]))}
+    assert len(found) == len(set(found)) and wanted <= set(found)
+
+
 def test_longest_rule_judges_urls(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("bad.com", "/x", "block"),
                                    ("ok.bad.com", "/x", "allow"), ("org", "/", "block")],

@@ -33,6 +33,8 @@ BANDS, ROWS = 70, 6
 # Bands whose buckets are looked at first. They already connect most large
 # groups, so that the other bands rarely compare their members again.
 FIRST_BANDS = 3
+# Documents with one common shingle are compared in squares of this side.
+SQUARE = 1000
 EMPTY = np.uint64(2**64 - 1)
 GOLDEN = 0x9E3779B97F4A7C15
 
@@ -217,12 +219,19 @@ def _rare_shingle_pairs(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
               .select("node", "n_shingles", "component", F.col("token.item").alias("item"),
                       (F.col("shared") - F.col("at")).alias("left"))
               .where(f"100 * left >= {SIMILAR} * n_shingles"))
-    mixed = (starts.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("item"))
-    starts = staged(starts.join(mixed, "item", "left_semi"), "rare-shingles")
+    mixed = (starts.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.ceil(F.count("*") / SQUARE).alias("sides"))
+             .where("low < high").select("item", "sides"))
+    # A frequent shingle's documents are dealt to ``sides`` rows and columns of squares,
+    # so that no task gets all of them.
+    starts = staged(starts.join(mixed, "item")
+                    .withColumn("mine", F.pmod(F.xxhash64("node"), "sides"))
+                    .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1))),
+                    "rare-shingles")
     enough = f"{100 + SIMILAR} * least(x.left, y.left) >= {SIMILAR} * (x.n_shingles + y.n_shingles)"
     return (starts.alias("x").join(starts.alias("y"), F.expr(
-                f"x.item = y.item AND x.component < y.component AND {enough}"))
+                "x.item = y.item AND x.mine = y.other AND x.other = y.mine "
+                f"AND x.component < y.component AND {enough}"))
             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
             .distinct())
 
