@@ -74,9 +74,13 @@ def _needed(names: tuple[str, ...]) -> list[str]:
 
 
 class DerivedWarehouse:
-    """Lazily derived warehouse tables for the requested facts and dimensions."""
+    """Lazily derived warehouse tables for the requested facts and dimensions.
 
-    def __init__(self, src: Sources, tables: tuple[str, ...]):
+    ``numbered`` names the dimensions whose keys the caller returns (default: all).
+    The others are only looked up to reject rows, so their key is a constant.
+    """
+
+    def __init__(self, src: Sources, tables: tuple[str, ...], numbered: tuple[str, ...] | None = None):
         self.src = src
         self.tables: dict[str, DataFrame] = {}
         dims = _needed(tables)
@@ -85,8 +89,11 @@ class DerivedWarehouse:
         for n in dims:
             spec = WAREHOUSE[n]
             rows = _unkeyed(src, n, self.tables) if n == "DimProduto" else unkeyed[n]
-            self.tables[n] = dense_keys(rows, spec.natural_id, spec.key,
-                                        rows=sizes[n]).select(spec.column_names)
+            if numbered is None or n in numbered:
+                rows = dense_keys(rows, spec.natural_id, spec.key, rows=sizes[n])
+            else:
+                rows = rows.withColumn(spec.key, F.lit(1).cast("long"))
+            self.tables[n] = rows.select(spec.column_names)
         if "DimTempo" in tables:
             self.tables["DimTempo"] = D.calendar_rows(src)
         if "FatoVendas" in tables:

@@ -10,12 +10,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.functions.dates import retention_start
 from tillbook.operators.incremental import Warehouse
 from tillbook.plans import activity as A
 from tillbook.plans import cash as C
 from tillbook.plans import exports as X
+from tillbook.plans import invoices as I
 from tillbook.plans import labels as L
 from tillbook.plans import margins as MG
 from tillbook.plans import models as M
@@ -86,6 +89,11 @@ def invoice_total_mismatch(spark: SparkSession, source_folder: str) -> DataFrame
     return Q.invoice_total_mismatch(_sources(spark, source_folder))
 
 
+def reconcile_invoice_to_cash(spark: SparkSession, source_folder: str) -> DataFrame:
+    """Every invoice's money from sale to receipt, and the first step where some is missing."""
+    return I.invoice_to_cash(_sources(spark, source_folder))
+
+
 # Loads ---------------------------------------------------------------------
 
 def load_dim_category(spark: SparkSession, source_folder: str) -> DataFrame:
@@ -191,12 +199,32 @@ def load_counts(spark: SparkSession, source_folder: str) -> DataFrame:
 # (after the dimension checks) instead of writing a warehouse first.
 
 SALES_TABLES = ("FatoVendas", "DimTempo")
+# Sales labels return no other dimension's keys.
+SALES_KEYS = ("DimCliente",)
+
+
+def _sales_read_twice(wh: Warehouse | DerivedWarehouse, since: dt.date | None = None) -> DataFrame:
+    """The sales columns of the repurchase label, which reads them twice.
+
+    Those of a derived warehouse are written first, so that its joins run once.
+    """
+    sales = wh.table("FatoVendas").select("ClienteKey", "DateKey", "ValorVendaReal")
+    if isinstance(wh, Warehouse):
+        return sales
+    if since is not None:
+        sales = sales.where(F.col("DateKey") >= since.year * 10000 + since.month * 100 + since.day)
+    return _written(sales, "sales")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    spark = df.sparkSession
+    return Warehouse(spark, new_run_folder(spark, "derived")).stage(df, name)
 
 
 def label_repurchase_90d(spark: SparkSession, source_folder: str,
                          horizon: int = 90) -> DataFrame:
-    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
-    return L.repurchase_label(wh.table("FatoVendas"), wh.table("DimTempo"), horizon)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES, SALES_KEYS)
+    return L.repurchase_label(_sales_read_twice(wh), wh.table("DimTempo"), horizon)
 
 
 def label_late_30d(spark: SparkSession, source_folder: str, bound: int = 30,
@@ -213,12 +241,12 @@ def label_late_30d_strict(spark: SparkSession, source_folder: str,
 
 def label_revenue_next_30d(spark: SparkSession, source_folder: str,
                            horizon: int = 30) -> DataFrame:
-    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES, SALES_KEYS)
     return L.revenue_label(wh.table("FatoVendas"), wh.table("DimTempo"), horizon)
 
 
 def customer_daily_revenue(spark: SparkSession, source_folder: str) -> DataFrame:
-    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES)
+    wh = DerivedWarehouse(_sources(spark, source_folder), SALES_TABLES, SALES_KEYS)
     return L.daily_revenue(wh.table("FatoVendas"), wh.table("DimTempo"))
 
 
@@ -263,6 +291,13 @@ def purchases_after_receipts(spark: SparkSession, source_folder: str) -> DataFra
     return L.purchases_after_receipts(wh.table("FatoRecebimentos"), wh.table("FatoVendas"))
 
 
+def products_bought_together(spark: SparkSession, source_folder: str, least: int = 5) -> DataFrame:
+    """Pairs of products on at least ``least`` common invoices, with their lift."""
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoVendas", "DimProduto"),
+                          ("DimProduto", "DimNotaFiscal"))
+    return I.bought_together(_written(I.baskets(wh.table("FatoVendas")), "baskets"), wh.table("DimProduto"), least)
+
+
 def active_customers_any_period(spark: SparkSession, source_folder: str,
                                 summaries: str | None = None) -> DataFrame:
     """Distinct buyers and payers of every period, from monthly summaries written first."""
@@ -293,10 +328,11 @@ def predict_customer_purchases(spark: SparkSession, source_folder: str,
 # tables, so their keys are those of its dimensions; the sources aren't read.
 
 def _published_from(spark: SparkSession, source_folder: str, warehouse: str | None,
-                    tables: tuple[str, ...]) -> Warehouse | DerivedWarehouse:
+                    tables: tuple[str, ...],
+                    numbered: tuple[str, ...] | None = None) -> Warehouse | DerivedWarehouse:
     if warehouse:
         return Warehouse(spark, warehouse)
-    return DerivedWarehouse(_sources(spark, source_folder), tables)
+    return DerivedWarehouse(_sources(spark, source_folder), tables, numbered)
 
 
 def export_repurchase_csv(spark: SparkSession, source_folder: str, as_of: dt.date | None = None,
@@ -304,8 +340,9 @@ def export_repurchase_csv(spark: SparkSession, source_folder: str, as_of: dt.dat
                           warehouse: str | None = None) -> DataFrame:
     """The last ``years`` years of the repurchase label as CSV ``recompra``."""
     as_of = as_of or dt.date.today()
-    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES)
-    rows = X.repurchase_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
+    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES, SALES_KEYS)
+    rows = X.repurchase_slice(_sales_read_twice(wh, retention_start(as_of, years)), wh.table("DimTempo"),
+                              as_of, years)
     return X.export_csv(rows, out_folder or new_run_folder(spark, "stage"), "recompra",
                         X.REPURCHASE_SCHEMA)
 
@@ -326,7 +363,7 @@ def export_revenue_csv(spark: SparkSession, source_folder: str, as_of: dt.date |
                        warehouse: str | None = None) -> DataFrame:
     """The last ``years`` years of the revenue label as CSV ``valor_30dias``."""
     as_of = as_of or dt.date.today()
-    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES)
+    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES, SALES_KEYS)
     rows = X.revenue_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.export_csv(rows, out_folder or new_run_folder(spark, "stage"), "valor_30dias",
                         X.REVENUE_SCHEMA)
@@ -336,8 +373,9 @@ def lake_repurchase(spark: SparkSession, source_folder: str, as_of: dt.date | No
                     years: int = 3, lake: str | None = None,
                     warehouse: str | None = None) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES)
-    rows = X.repurchase_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
+    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES, SALES_KEYS)
+    rows = X.repurchase_slice(_sales_read_twice(wh, retention_start(as_of, years)), wh.table("DimTempo"),
+                              as_of, years)
     return X.publish_lake(rows, lake or new_run_folder(spark, "lake"), "recompra")
 
 
@@ -354,7 +392,7 @@ def lake_revenue(spark: SparkSession, source_folder: str, as_of: dt.date | None
                  years: int = 3, lake: str | None = None,
                  warehouse: str | None = None) -> DataFrame:
     as_of = as_of or dt.date.today()
-    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES)
+    wh = _published_from(spark, source_folder, warehouse, SALES_TABLES, SALES_KEYS)
     rows = X.revenue_slice(wh.table("FatoVendas"), wh.table("DimTempo"), as_of, years)
     return X.publish_lake(rows, lake or new_run_folder(spark, "lake"), "valor_30dias")
 
@@ -367,7 +405,8 @@ def export_slices_csv(spark: SparkSession, source_folder: str, as_of: dt.date |
     out = out_folder or new_run_folder(spark, "stage")
     wh = _published_from(spark, source_folder, warehouse,
                          ("FatoVendas", "FatoRecebimentos", "DimTempo"))
-    fv, fr, cal = wh.table("FatoVendas"), wh.table("FatoRecebimentos"), wh.table("DimTempo")
+    fr, cal = wh.table("FatoRecebimentos"), wh.table("DimTempo")
+    fv = _sales_read_twice(wh, retention_start(as_of, years))
     write_csv(X.repurchase_slice(fv, cal, as_of, years), f"{out}/recompra")
     write_csv(X.late_slice(fr, as_of, years), f"{out}/atrasos")
     write_csv(X.revenue_slice(fv, cal, as_of, years), f"{out}/valor_30dias")

@@ -48,6 +48,8 @@ def sales_with_dates(fact_sales: DataFrame, calendar: DataFrame,
     days = calendar.select("DateKey", F.col("Data").alias("DataVenda"))
     if since is not None:
         days = days.where(F.col("DataVenda") >= F.lit(since))
+        # The same bound on the fact's own column reaches its scan.
+        fact_sales = fact_sales.where(F.col("DateKey") >= since.year * 10000 + since.month * 100 + since.day)
     return fact_sales.join(F.broadcast(days), "DateKey")
 
 

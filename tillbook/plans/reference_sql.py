@@ -675,7 +675,37 @@ PURCHASES_AFTER_RECEIPTS_SQL = _with(f"""
     ON s.ClienteKey = r.ClienteKey AND s.sold > r.received AND s.sold <= r.received + 90
   GROUP BY r.RecebimentoID, r.DiasEmAtraso""")
 
+INVOICE_TO_CASH_SQL = """
+WITH steps AS (
+  SELECT n.id AS NotaFiscalID,
+         COALESCE((SELECT SUM(v) FROM (SELECT DISTINCT i.id, i.valor_venda_real AS v FROM item_nota_fiscal i
+                                       WHERE i.id_nota_fiscal = n.id)), 0) AS Vendido,
+         COALESCE((SELECT SUM(p.valor) FROM parcela p WHERE p.id_nota_fiscal = n.id), 0) AS Parcelado,
+         COALESCE((SELECT SUM(r.valor_original) FROM conta_receber r JOIN parcela p ON p.id = r.id_parcela
+                   WHERE p.id_nota_fiscal = n.id), 0) AS Cobrado,
+         COALESCE((SELECT SUM(r.valor_original) FROM conta_receber r JOIN parcela p ON p.id = r.id_parcela
+                   WHERE p.id_nota_fiscal = n.id AND r.data_recebimento IS NOT NULL), 0) AS Recebido
+  FROM nota_fiscal n)
+SELECT *, CASE WHEN Parcelado <> Vendido THEN 'parcelas' WHEN Cobrado <> Parcelado THEN 'cobranca'
+               WHEN Recebido <> Cobrado THEN 'recebimento' END AS Quebra
+FROM steps
+"""
+
+# On at least 5 common invoices.
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
+SELECT x.ProdutoID AS ProdutoA, y.ProdutoID AS ProdutoB, COUNT(DISTINCT f.NotaFiscalKey) AS Notas,
+       COUNT(DISTINCT f.NotaFiscalKey)::DOUBLE * (SELECT COUNT(DISTINCT NotaFiscalKey) FROM fato_vendas)
+       / ((SELECT COUNT(DISTINCT NotaFiscalKey) FROM fato_vendas WHERE ProdutoKey = ANY_VALUE(x.ProdutoKey))::DOUBLE
+          * (SELECT COUNT(DISTINCT NotaFiscalKey) FROM fato_vendas WHERE ProdutoKey = ANY_VALUE(y.ProdutoKey))) AS Lift
+FROM fato_vendas f JOIN fato_vendas g USING (NotaFiscalKey)
+JOIN dim_produto x ON x.ProdutoKey = f.ProdutoKey JOIN dim_produto y ON y.ProdutoKey = g.ProdutoKey
+WHERE x.ProdutoID < y.ProdutoID
+GROUP BY 1, 2 HAVING COUNT(DISTINCT f.NotaFiscalKey) >= 5
+""")
+
 ORACLE_SQL: dict[str, str] = {
+    "reconcile_invoice_to_cash": INVOICE_TO_CASH_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "purchases_after_receipts": PURCHASES_AFTER_RECEIPTS_SQL,
     "read_sources_typed": SOURCE_ROW_COUNTS_SQL,
     "check_not_null_sources": SOURCE_NULL_COUNTS_SQL,
