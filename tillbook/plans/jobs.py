@@ -17,6 +17,7 @@ from tillbook.functions.dates import retention_start
 from tillbook.operators.incremental import Warehouse
 from tillbook.plans import activity as A
 from tillbook.plans import cash as C
+from tillbook.plans import customer_months as CM
 from tillbook.plans import exports as X
 from tillbook.plans import invoices as I
 from tillbook.plans import labels as L
@@ -323,6 +324,14 @@ def predict_customer_purchases(spark: SparkSession, source_folder: str,
     return P.predict_purchases(wh.table("FatoVendas"), wh.table("DimCliente"), as_of or dt.date.today())
 
 
+def build_customer_training_table(spark: SparkSession, source_folder: str) -> DataFrame:
+    """What was known about each customer at every month end, and the purchases that followed."""
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoVendas", "FatoRecebimentos"),
+                          ("DimCliente", "DimNotaFiscal"))
+    return CM.customer_months(*(wh.table(t) for t in ("FatoVendas", "FatoRecebimentos", "DimNotaFiscal",
+                                                      "DimCliente")))
+
+
 # Exports -------------------------------------------------------------------
 # With ``warehouse``, the folder of a loaded warehouse, these jobs publish its own
 # tables, so their keys are those of its dimensions; the sources aren't read.

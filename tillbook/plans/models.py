@@ -1,10 +1,11 @@
 """Baseline models trained on the lake slices with Spark ML.
 
 Each trainer builds features known at prediction time (no column derived
-from the future), splits rows deterministically by a hash of their key into
-train and held-out sets, fits a Spark ML pipeline and reports held-out
-quality next to a trivial baseline, so a team can see whether the label is
-learnable before investing in richer features.
+from the future), splits rows deterministically by a hash into train and
+held-out sets (a customer's purchases stay together, since their labels
+overlap), fits a Spark ML pipeline and reports held-out quality next to a
+trivial baseline, so a team can see whether the label is learnable before
+investing in richer features.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def train_repurchase_classifier(slice_rows: DataFrame) -> DataFrame:
             .withColumn("amount", F.col("Valor").cast("double"))
             .withColumn("label", F.col("Recompra90Dias").cast("double")))
     rows = _calendar_features(rows, "DataVenda")
-    train, test = _split(rows, ["ClienteKey", "DateKey", "Valor"])
+    train, test = _split(rows, ["ClienteKey"])
     features = ["amount", "gap", "first_purchase", "month", "weekday"]
     return _fit_classifier(train, test, features, "train_repurchase_classifier",
                            "Recompra90Dias")
@@ -110,7 +111,7 @@ def train_revenue_regressor(slice_rows: DataFrame) -> DataFrame:
             .withColumn("amount", F.col("ValorDia").cast("double"))
             .withColumn("label", F.col("ValorProximos30Dias").cast("double")))
     rows = _calendar_features(rows, "Dia")
-    train, test = _split(rows, ["ClienteKey", "Dia"])
+    train, test = _split(rows, ["ClienteKey"])
     assembler = VectorAssembler(inputCols=["amount", "gap", "month", "weekday"],
                                 outputCol="features", handleInvalid="keep")
     lr = LinearRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label")

@@ -675,6 +675,32 @@ PURCHASES_AFTER_RECEIPTS_SQL = _with(f"""
     ON s.ClienteKey = r.ClienteKey AND s.sold > r.received AND s.sold <= r.received + 90
   GROUP BY r.RecebimentoID, r.DiasEmAtraso""")
 
+CUSTOMER_MONTHS_SQL = _with("""
+, month_ends AS (
+  SELECT ClienteKey, last_day(CAST(month AS DATE)) AS Data
+  FROM (SELECT ClienteKey, unnest(generate_series(date_trunc('month', MIN(Dia)),
+               (SELECT MAX(Dia) FROM customer_days), INTERVAL 1 MONTH)) AS month
+        FROM customer_days GROUP BY ClienteKey)),
+purchases AS (
+  SELECT ClienteKey, Data, CAST(Data - MAX(Dia) FILTER (Dia <= Data) AS INTEGER) AS DiasDesdeCompra,
+         COUNT(*) FILTER (Dia BETWEEN Data - 89 AND Data) AS DiasDeCompra90,
+         COALESCE(SUM(ValorDia) FILTER (Dia BETWEEN Data - 364 AND Data), 0) AS Valor365,
+         CAST(COUNT(*) FILTER (Dia BETWEEN Data + 1 AND Data + 90) > 0 AS INTEGER) AS Recompra90Dias,
+         COALESCE(SUM(ValorDia) FILTER (Dia BETWEEN Data + 1 AND Data + 30), 0) AS ValorProximos30Dias
+  FROM month_ends JOIN customer_days USING (ClienteKey) GROUP BY ClienteKey, Data),
+bills AS (
+  SELECT f.ClienteKey, n.data_venda, r.vencimento, r.data_recebimento
+  FROM fato_recebimentos f JOIN conta_receber r ON r.id = f.RecebimentoID
+  JOIN parcela p ON p.id = r.id_parcela JOIN nota_fiscal n ON n.id = p.id_nota_fiscal),
+late AS (
+  SELECT ClienteKey, Data, COUNT(*) AS Atrasos FROM month_ends JOIN bills USING (ClienteKey)
+  WHERE data_venda <= Data AND LEAST(COALESCE(data_recebimento, Data), Data) - vencimento > 30
+  GROUP BY ClienteKey, Data)
+SELECT ClienteID, Data, DiasDesdeCompra, DiasDeCompra90, Valor365, COALESCE(Atrasos, 0) AS Atrasos,
+       Recompra90Dias, ValorProximos30Dias
+FROM purchases LEFT JOIN late USING (ClienteKey, Data) JOIN dim_cliente USING (ClienteKey)
+""")
+
 INVOICE_TO_CASH_SQL = """
 WITH steps AS (
   SELECT n.id AS NotaFiscalID,
@@ -704,6 +730,7 @@ GROUP BY 1, 2 HAVING COUNT(DISTINCT f.NotaFiscalKey) >= 5
 """)
 
 ORACLE_SQL: dict[str, str] = {
+    "build_customer_training_table": CUSTOMER_MONTHS_SQL,
     "reconcile_invoice_to_cash": INVOICE_TO_CASH_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "purchases_after_receipts": PURCHASES_AFTER_RECEIPTS_SQL,
