@@ -19,6 +19,7 @@ from tillbook.plans import activity as A
 from tillbook.plans import cash as C
 from tillbook.plans import customer_months as CM
 from tillbook.plans import exports as X
+from tillbook.plans import forecast as FC
 from tillbook.plans import invoices as I
 from tillbook.plans import labels as L
 from tillbook.plans import margins as MG
@@ -324,6 +325,14 @@ def predict_customer_purchases(spark: SparkSession, source_folder: str,
     return P.predict_purchases(wh.table("FatoVendas"), wh.table("DimCliente"), as_of or dt.date.today())
 
 
+def forecast_cash_flow(spark: SparkSession, source_folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Money that the bills open on ``as_of`` (default: today) will bring in and cost, week by week."""
+    wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoRecebimentos", "FatoPagamentos", "DimNotaFiscal"),
+                          ("DimNotaFiscal",))
+    return FC.forecast_cash_flow(wh.table("FatoRecebimentos"), wh.table("FatoPagamentos"),
+                                 wh.table("DimNotaFiscal"), as_of or dt.date.today())
+
+
 def build_customer_training_table(spark: SparkSession, source_folder: str) -> DataFrame:
     """What was known about each customer at every month end, and the purchases that followed."""
     wh = DerivedWarehouse(_sources(spark, source_folder), ("FatoVendas", "FatoRecebimentos"),
