@@ -92,3 +92,30 @@ def test_receivables_wait_for_their_missing_dimension_row(spark, tmp_path):
     state = sorted((r.id, r._pending_dimension, r._pending_missing)
                    for r in wh.read_pending("conta_receber").collect())
     assert state == [(2, None, None), (3, "DimCliente", 77)]
+
+
+def test_a_batch_reads_only_the_parents_in_its_id_range(spark):
+    from tillbook.plans.loads import dimensions_near, with_parents_of
+
+    src = base_sales(spark, lines=[_line(1, 1000), _line(2, 1001)],
+                     invoices=[(i, f"NF{i}", D("2.00"), day("2025-01-01"), 9, 3, 1) for i in (1000, 1001, 1002)])
+    wh = Warehouse(spark, new_run_folder(spark, "test-near"))
+    done: set[str] = set()
+    for name in DEPENDS_ON["FatoVendas"]:
+        load_with_dependencies(wh, src, name, done)
+    scope = with_parents_of(wh, src, "item_nota_fiscal", src["item_nota_fiscal"].where("id = 2"))
+    assert [r.id for r in scope["nota_fiscal"].collect()] == [1001]
+    dims = dimensions_near(wh, scope, "FatoVendas")
+    assert [r.NotaFiscalID for r in dims["DimNotaFiscal"].collect()] == [1001]
+    assert dims["DimCliente"].count() == wh.table("DimCliente").count()
+
+
+def test_no_table_is_searched_when_no_row_waits(spark):
+    from tillbook.operators.incremental import PENDING_DIMENSION, PENDING_MISSING
+    from tillbook.streaming.loads import ready_to_retry
+
+    resolved = spark.createDataFrame([(*_line(1), None, None)], ", ".join(
+        (*(f"{f.name} {f.dataType.simpleString()}" for f in SOURCE_SCHEMAS["item_nota_fiscal"]),
+         f"{PENDING_DIMENSION} string", f"{PENDING_MISSING} long")))
+    # Without sources or a warehouse, any search would fail.
+    assert ready_to_retry(None, None, "FatoVendas", resolved) is None
