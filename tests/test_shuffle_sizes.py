@@ -26,3 +26,20 @@ def test_partitions_grow_with_the_largest_table_read(spark, tmp_path, monkeypatc
             spark.conf.unset(session.FIRST_PARTITIONS)
         else:
             spark.conf.set(session.FIRST_PARTITIONS, before)
+
+
+def test_reading_a_table_bounds_what_a_task_takes_unless_set(spark, tmp_path):
+    from tillbook.sources.schemas import SOURCE_SCHEMAS
+
+    before = {n: spark.conf.get(n, None) for n in session.TASK_SIZES}
+    first, second = session.TASK_SIZES
+    try:
+        spark.createDataFrame([(1, "Padaria")], SOURCE_SCHEMAS["categoria"]).write.parquet(f"{tmp_path}/categoria.parquet")
+        spark.conf.unset(first)
+        spark.conf.set(second, "1g")
+        read_source(spark, str(tmp_path), "categoria")
+        assert spark.conf.get(first) == session.TASK_SIZES[first]
+        assert spark.conf.get(second) == "1g"
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
