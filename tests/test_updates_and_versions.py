@@ -111,3 +111,18 @@ def test_versions_are_found_and_guarded(spark):
     with pytest.raises(VersionConflict):
         table.commit(Version(3), (), 0)
     assert table.current() == version
+
+
+def test_staged_and_stored_rows_take_less_room_than_by_default(spark, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/warehouse")
+    rows = spark.range(50_000).selectExpr("id AS CategoriaKey", "id AS CategoriaID", "concat('Seção ', id) AS Descricao")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/default")
+    files = wh.files("DimCategoria")
+    wh.stage(rows.coalesce(1), "categories")
+    files.write(rows.coalesce(1))
+
+    def size(folder) -> int:
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet") if f.is_file())
+
+    for folder in ("_staging", "DimCategoria"):
+        assert 0 < size(tmp_path / "warehouse" / folder) < 0.8 * size(tmp_path / "default")
