@@ -43,3 +43,18 @@ def test_reading_a_table_bounds_what_a_task_takes_unless_set(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_reading_a_table_bounds_what_a_task_scans_unless_set(spark, tmp_path):
+    from tillbook.sources.schemas import SOURCE_SCHEMAS
+
+    (name, size), = session.SCAN_SIZE.items()
+    before = spark.conf.get(name, None)
+    try:
+        spark.createDataFrame([(1, "Padaria")], SOURCE_SCHEMAS["categoria"]).write.parquet(f"{tmp_path}/categoria.parquet")
+        for given, expected in ((None, size), ("1g", "1g")):
+            spark.conf.unset(name) if given is None else spark.conf.set(name, given)
+            read_source(spark, str(tmp_path), "categoria")
+            assert spark.conf.get(name) == expected
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
