@@ -158,3 +158,12 @@ def test_manifest_matches_a_plain_tree(spark):
         assert got == want
     empty = table.limit(0)
     assert merkle_manifest(empty, ["text"], "source", "doc_id").count() == 0
+
+
+def test_manifest_plan_does_not_grow_with_the_trees(spark):
+    def joins(rows):
+        table = spark.range(rows).selectExpr("id AS doc_id", "cast(id % 5 AS string) AS source", "'t' AS text")
+        found = merkle_manifest(table, ["doc_id", "source", "text"], "source", "doc_id")
+        return found._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    assert joins(10) == joins(200) <= 3

@@ -77,10 +77,12 @@ def with_paths(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFr
 
     ``above`` holds what each tree's root hands down: its own ``path`` and any
     other columns. Each level takes its parents' rows, a third of its own number.
+    They are written before the level below reads them, so that no plan grows
+    with the height of the trees.
     """
     handed = [c for c in above.columns if c != "tree"]
-    parents = None
-    for level in reversed(levels):
+    above, parents = staged(above, "tree-tops"), None
+    for height, level in reversed(list(enumerate(levels))):
         rows = level.where("n = 1").join(above, "tree")
         if parents is not None:
             step = F.array(F.struct("left", "right"))
@@ -88,7 +90,8 @@ def with_paths(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFr
                      .join(parents, ["tree", "parent"]).drop("parent")
                      .withColumn("path", F.concat(step, "path")))
             rows = rows.unionByName(inner)
-        parents = rows.select("tree", F.col("place").alias("parent"), *handed)
+        if height > 0:
+            parents = staged(rows.select("tree", F.col("place").alias("parent"), *handed), "tree-paths")
     return rows
 
 
