@@ -10,9 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.small import D, day, sources
 from tillbook.operators.incremental import Warehouse, id_bounds, new_rows
 from tillbook.operators.keys import dense_keys
 from tillbook.plans import labels as L
+from tillbook.plans.dimensions import customer_rows
 from tillbook.plans.facts import extract_sales_lines
 from tillbook.plans.loads import load_all
 from tillbook.session import new_run_folder
@@ -109,3 +111,11 @@ def test_nightly_sales_load_looks_up_only_parents_of_new_lines(spark):
             reduced.append(any("Join LeftOuter" in x for _, x in above))
     # Invoices and products are both cut down below their dimension lookups.
     assert reduced == [True, True]
+
+
+def test_customers_of_both_people_tables_are_found_in_one_join(spark):
+    src = sources(spark, pessoa_fisica=[(1, "ANA"), (2, "RUI")], pessoa_juridica=[(3, "LOJA LTDA"), (1, "ANA ME")],
+                  nota_fiscal=[(n, f"NF{n}", D("1.00"), day("2025-01-01"), c, 2, 1) for n, c in enumerate([1, 1, 3])])
+    rows = customer_rows(src)
+    assert sorted((r.ClienteID, r.Nome) for r in rows.collect()) == [(1, "ANA"), (1, "ANA ME"), (3, "LOJA LTDA")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
